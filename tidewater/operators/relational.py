@@ -20,23 +20,32 @@ def sort_rows(df: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:
     return df.orderBy(*_order(spec))
 
 
+def with_tie_break(df: DataFrame, spec: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """``spec`` followed by every other column ascending, for a reproducible order."""
+    named = {name for name, _ in spec}
+    return spec + [(c, "asc") for c in df.columns if c not in named]
+
+
 def top_k(df: DataFrame, spec: list[tuple[str, str]], k: int) -> DataFrame:
-    """The first ``k`` rows in ``spec`` order.
+    """The first ``k`` rows in ``spec`` order, remaining ties broken by the other columns.
 
     Planned as TakeOrderedAndProject: every task keeps only its own ``k`` best
     rows, and just those are merged, so the cost is one scan, not a full sort.
     """
-    return df.orderBy(*_order(spec)).limit(k)
+    return df.orderBy(*_order(with_tie_break(df, spec))).limit(k)
 
 
 def top_k_per_group(df: DataFrame, group: list[str], spec: list[tuple[str, str]], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of every group, numbered 1..k in ``rank_col``.
 
+    Ties left by ``spec`` are broken by the other columns, ascending.
+
     A row-number filter lets the optimizer insert a partial per-group limit
     before the shuffle, so each task sends at most ``k`` rows per group and a hot
     group does not land whole in one task.
     """
+    spec = with_tie_break(df.drop(*group), spec)
     w = Window.partitionBy(*group).orderBy(*_order(spec))
     return (df.withColumn(rank_col, F.row_number().over(w).cast("long"))
             .where(F.col(rank_col) <= k))

@@ -85,11 +85,12 @@ def user_activity(catalog: DataFrame) -> DataFrame:
     the per-user shuffle.
     """
     pairs = (catalog.groupBy("user_id", "brand")
-             .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("s")))
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("s"),
+                  F.count("price").alias("priced")))
     return pairs.groupBy("user_id").agg(
         F.sum("n").cast("long").alias("products"),
         F.count("brand").alias("brands"),
-        (F.sum("s") / F.sum("n")).cast("double").alias("avg_price"))
+        F.try_divide(F.sum("s"), F.sum("priced")).cast("double").alias("avg_price"))
 
 
 # Entry points over the stored tables ---------------------------------------
@@ -154,3 +155,57 @@ def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return refresh_job(load_catalog(spark, base_dir), read_table(spark, base_dir, "patients"),
                        read_table(spark, base_dir, "shop_reviews"),
                        run_folder(spark, "catalog_refresh"))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``fashion_products`` table ------
+
+CATALOG_TOP_PRICED_SQL = """
+SELECT user_id, product_id, product_name, brand, category, price, rating, color, size
+FROM fashion_products WHERE price > 50 ORDER BY price DESC, product_id ASC LIMIT 10
+"""
+
+CATALOG_CATEGORY_COUNTS_SQL = """
+SELECT category, count(*) AS "count" FROM fashion_products GROUP BY category
+"""
+
+CATALOG_PRICE_STATS_SQL = """
+SELECT category, CAST(sum(price) AS BIGINT) AS total_price, min(price) AS min_price,
+       max(price) AS max_price, avg(price) AS avg_price
+FROM fashion_products GROUP BY category
+"""
+
+_RISEN_SQL = """
+WITH risen AS (
+  SELECT user_id, product_id, product_name, brand, category,
+         CASE WHEN rating > 4.0 THEN CAST(price AS DOUBLE) * 1.1 ELSE CAST(price AS DOUBLE) END
+           AS price,
+         rating, color, size
+  FROM fashion_products)
+"""
+
+CATALOG_REFRESH_SQL = _RISEN_SQL + "SELECT * FROM risen"
+
+CATALOG_PRICED_AND_RATED_SQL = _RISEN_SQL + "SELECT * FROM risen WHERE price > 30 AND rating > 3"
+
+CATALOG_PRICE_RISE_SQL = """
+SELECT product_id, price AS old_price, CAST(price AS DOUBLE) * 1.1 AS new_price
+FROM fashion_products WHERE rating > 4.0
+"""
+
+CATALOG_BRAND_STATS_SQL = """
+SELECT brand, count(*) AS products, avg(price) AS avg_price, avg(rating) AS avg_rating
+FROM fashion_products GROUP BY brand
+"""
+
+CATALOG_TOP_RATED_PER_CATEGORY_SQL = """
+SELECT category, "rank", product_id, rating FROM (
+  SELECT category, product_id, rating,
+         row_number() OVER (PARTITION BY category ORDER BY rating DESC, product_id ASC) AS "rank"
+  FROM fashion_products WHERE rating IS NOT NULL)
+WHERE "rank" <= 3
+"""
+
+CATALOG_USER_ACTIVITY_SQL = """
+SELECT user_id, count(*) AS products, count(DISTINCT brand) AS brands, avg(price) AS avg_price
+FROM fashion_products GROUP BY user_id
+"""

@@ -228,3 +228,148 @@ def replay_job(snapshot: DataFrame, changes: DataFrame, out_dir: str) -> DataFra
 def inventory_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay_job(load_snapshot(spark, base_dir), load_changes(spark, base_dir),
                       run_folder(spark, "inventory_replay"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables ----------------------------
+# The replay here folds each name's rates in log order starting from the price,
+# as a sequential reading of the log would.
+
+_TYPED_LOG_SQL = r"""
+typed AS (
+  SELECT seq, name, method, trim(method) AS op, param,
+         CASE WHEN trim(method) = 'quantity_sub' AND regexp_matches(param, '^\s*[+-]?\d+\s*$')
+              THEN CAST(regexp_replace(param, '^\s+|\s+$', '', 'g') AS BIGINT) END AS qty,
+         CASE WHEN trim(method) = 'price_percent'
+                   AND regexp_matches(param, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+              THEN CAST(regexp_replace(param, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS rate,
+         CASE WHEN trim(method) = 'available'
+              THEN coalesce(lower(regexp_replace(param, '^\s+|\s+$', '', 'g')) = 'true', false)
+              END AS flag
+  FROM log
+)"""
+
+_REPLAY_SQL = "WITH log AS (SELECT * FROM inventory_changes),\n" + _TYPED_LOG_SQL + """,
+summary AS (
+  SELECT name,
+         bool_or(op = 'remove') AS removed,
+         sum(qty) AS qty_delta,
+         list(rate ORDER BY seq) FILTER (WHERE rate IS NOT NULL) AS rates,
+         arg_max(flag, seq) FILTER (WHERE flag IS NOT NULL) AS last_flag,
+         count(*) FILTER (WHERE qty IS NOT NULL OR rate IS NOT NULL OR op = 'available')
+           AS changes
+  FROM typed WHERE name IS NOT NULL GROUP BY name
+),
+replayed AS (
+  SELECT i.name,
+         CASE WHEN s.rates IS NULL OR len(s.rates) = 0 THEN i.price
+              ELSE list_reduce(list_prepend(i.price, s.rates), lambda p, r: p * (1 + r)) END
+           AS price,
+         CAST(i.quantity + coalesce(s.qty_delta, 0) AS BIGINT) AS quantity,
+         i.category, i.fromCity,
+         coalesce(s.last_flag, i.isAvailable) AS isAvailable,
+         i.views,
+         CAST(coalesce(s.changes, 0) AS BIGINT) AS update_count
+  FROM inventory i LEFT JOIN summary s ON i.name = s.name
+  WHERE NOT coalesce(s.removed, false)
+)
+"""
+
+INVENTORY_REPLAY_SQL = _REPLAY_SQL + "SELECT * FROM replayed"
+
+INVENTORY_MOST_UPDATED_SQL = _REPLAY_SQL + """
+SELECT name, update_count FROM replayed ORDER BY update_count DESC, name ASC LIMIT 10
+"""
+
+INVENTORY_PRICE_STATS_SQL = _REPLAY_SQL + """
+SELECT category, coalesce(sum(price), 0) AS "sum", min(price) AS "min", max(price) AS "max",
+       avg(price) AS mean, count(price) AS "count"
+FROM replayed WHERE category IS NOT NULL GROUP BY category
+"""
+
+INVENTORY_QUANTITY_STATS_SQL = _REPLAY_SQL + """
+SELECT category, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS "sum", min(quantity) AS "min",
+       max(quantity) AS "max", avg(quantity) AS mean, count(quantity) AS "count"
+FROM replayed WHERE category IS NOT NULL GROUP BY category
+"""
+
+INVENTORY_COSTLY_STOCKED_SQL = _REPLAY_SQL + """
+SELECT * FROM replayed WHERE price > 1000 AND quantity > 100
+"""
+
+INVENTORY_VALUE_BY_CITY_SQL = _REPLAY_SQL + """
+SELECT fromCity, count(*) AS "rows", count(*) FILTER (WHERE isAvailable) AS available_rows,
+       coalesce(sum(price * quantity), 0) AS stock_value
+FROM replayed GROUP BY fromCity
+"""
+
+INVENTORY_CHANGE_IMPACT_SQL = _REPLAY_SQL + """,
+before AS (SELECT name, count(*) AS rows_before, CAST(sum(quantity) AS BIGINT) AS qty_before,
+                  avg(price) AS price_before FROM inventory GROUP BY name),
+after AS (SELECT name, count(*) AS rows_after, CAST(sum(quantity) AS BIGINT) AS qty_after,
+                 avg(price) AS price_after FROM replayed GROUP BY name)
+SELECT b.name, b.rows_before, coalesce(a.rows_after, 0) AS rows_after, b.qty_before,
+       a.qty_after, b.price_before, a.price_after
+FROM before b LEFT JOIN after a ON a.name = b.name
+"""
+
+INVENTORY_AS_OF_SQL = _REPLAY_SQL.replace(
+    "WITH log AS (SELECT * FROM inventory_changes)",
+    "WITH log AS (SELECT * FROM inventory_changes WHERE seq <= "
+    "(SELECT CAST((min(seq) + max(seq)) / 2 AS BIGINT) FROM inventory_changes))") \
+    + "SELECT * FROM replayed"
+
+INVENTORY_CHANGES_BY_METHOD_SQL = """
+SELECT method,
+       CASE WHEN method IS NULL THEN NULL
+            ELSE trim(method) IN ('quantity_sub', 'price_percent', 'available', 'remove') END
+         AS handled,
+       count(*) AS changes, count(DISTINCT name) AS names
+FROM inventory_changes GROUP BY method
+"""
+
+INVENTORY_CHANGES_PER_NAME_SQL = """
+SELECT name, count(*) AS changes,
+       count(*) FILTER (WHERE trim(method) IN ('quantity_sub', 'price_percent', 'available'))
+         AS applied,
+       count(*) FILTER (WHERE trim(method) = 'remove') AS removes,
+       count(*) FILTER (WHERE method IS NULL OR trim(method) NOT IN
+                        ('quantity_sub', 'price_percent', 'available', 'remove')) AS ignored
+FROM inventory_changes WHERE name IS NOT NULL GROUP BY name
+"""
+
+INVENTORY_UNKNOWN_CHANGES_SQL = """
+SELECT name, count(*) AS changes, min(seq) AS first_seq, max(seq) AS last_seq
+FROM inventory_changes c
+WHERE name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM inventory i WHERE i.name = c.name)
+GROUP BY name
+"""
+
+INVENTORY_REMOVED_SQL = """
+SELECT r.name, i.rows_removed, r.first_remove_seq
+FROM (SELECT name, min(seq) AS first_remove_seq FROM inventory_changes
+      WHERE name IS NOT NULL AND trim(method) = 'remove' GROUP BY name) r
+JOIN (SELECT name, count(*) AS rows_removed FROM inventory GROUP BY name) i ON i.name = r.name
+"""
+
+INVENTORY_BAD_PARAMS_SQL = "WITH log AS (SELECT * FROM inventory_changes),\n" \
+    + _TYPED_LOG_SQL + """
+SELECT seq, name, method, param FROM typed
+WHERE (op = 'quantity_sub' AND qty IS NULL) OR (op = 'price_percent' AND rate IS NULL)
+"""
+
+INVENTORY_PRICE_PATH_SQL = "WITH log AS (SELECT * FROM inventory_changes),\n" \
+    + _TYPED_LOG_SQL + """
+SELECT name, seq, rate,
+       product(1 + rate) OVER (PARTITION BY name ORDER BY seq
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS factor
+FROM typed WHERE name IS NOT NULL AND op = 'price_percent' AND rate IS NOT NULL
+"""
+
+INVENTORY_CHANGES_LATE_ROWS_SQL = """
+SELECT seq, logged_at, (epoch_us(prior_max) - epoch_us(logged_at)) / 1e6 AS lateness_seconds
+FROM (SELECT seq, logged_at,
+             max(logged_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS prior_max
+      FROM inventory_changes WHERE logged_at IS NOT NULL)
+WHERE logged_at < prior_max
+"""

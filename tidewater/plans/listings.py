@@ -145,3 +145,75 @@ def listings_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "listings_ingest")
     return ingest_listings(load_raw_listings(spark, base_dir), f"{out}/listings",
                            f"{out}/reports")
+
+
+# Reference SQL (DuckDB dialect) over the raw ``listings`` table --------------
+# These statements restate each report directly from its definition; the tests
+# compare them with the DataFrame plans above.
+
+CLEAN_LISTINGS_SQL = r"""
+WITH kept AS (
+  SELECT * FROM listings
+  WHERE NOT (id IS NULL AND coalesce(name, '') = '' AND coalesce(street, '') = ''
+             AND coalesce(city, '') = '' AND coalesce(zipcode, '') = ''
+             AND coalesce(floors, '') = '' AND coalesce("year", '') = ''
+             AND coalesce(parking, '') = '' AND coalesce(prob_price, '') = ''
+             AND coalesce(views, '') = '')
+),
+clean AS (
+  SELECT coalesce(id, 0) AS id,
+         CASE WHEN coalesce(name, '') = '' THEN '0' ELSE name END AS name,
+         CASE WHEN coalesce(street, '') = '' THEN '0' ELSE street END AS street,
+         CASE WHEN coalesce(city, '') = '' THEN '0' ELSE city END AS city,
+         CASE WHEN coalesce(zipcode, '') = '' THEN '0' ELSE zipcode END AS zipcode,
+         coalesce(CASE WHEN regexp_matches(floors, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+                  THEN CAST(regexp_replace(floors, '^\s+|\s+$', '', 'g') AS DOUBLE) END, 0) AS floors,
+         coalesce(CASE WHEN regexp_matches("year", '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+                  THEN CAST(regexp_replace("year", '^\s+|\s+$', '', 'g') AS DOUBLE) END, 0) AS "year",
+         CASE WHEN coalesce(parking, '') = '' THEN '0' ELSE parking END AS parking,
+         coalesce(CASE WHEN regexp_matches(prob_price, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+                  THEN CAST(regexp_replace(prob_price, '^\s+|\s+$', '', 'g') AS DOUBLE) END, 0) AS prob_price,
+         coalesce(CASE WHEN regexp_matches(views, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+                  THEN CAST(regexp_replace(views, '^\s+|\s+$', '', 'g') AS DOUBLE) END, 0) AS views
+  FROM kept
+)
+"""
+
+LISTINGS_INGEST_SQL = CLEAN_LISTINGS_SQL + "SELECT * FROM clean"
+
+LISTINGS_TOP_VIEWED_SQL = CLEAN_LISTINGS_SQL + """
+SELECT * FROM clean
+ORDER BY views DESC, id, name, street, city, zipcode, floors, "year", parking, prob_price
+LIMIT 17
+"""
+
+LISTINGS_PRICE_STATS_SQL = CLEAN_LISTINGS_SQL + """
+SELECT sum(prob_price) AS sum_prob_price, avg(prob_price) AS avg_prob_price,
+       min(prob_price) AS min_prob_price, max(prob_price) AS max_prob_price
+FROM clean
+"""
+
+LISTINGS_CITY_FREQUENCY_SQL = CLEAN_LISTINGS_SQL + """
+SELECT city, count(*) AS frequency FROM clean GROUP BY city ORDER BY frequency DESC
+"""
+
+LISTINGS_TOP_PRICED_SQL = CLEAN_LISTINGS_SQL + """
+SELECT * FROM clean WHERE prob_price > 1000
+ORDER BY prob_price DESC, id, name, street, city, zipcode, floors, "year", parking, views
+LIMIT 17
+"""
+
+LISTINGS_CITY_PRICE_STATS_SQL = CLEAN_LISTINGS_SQL + """
+SELECT city, count(*) AS listings, min(prob_price) AS min_price, max(prob_price) AS max_price,
+       avg(prob_price) AS avg_price
+FROM clean GROUP BY city
+"""
+
+LISTINGS_TOP_VIEWED_PER_CITY_SQL = CLEAN_LISTINGS_SQL + """
+SELECT city, "rank", id, name, views FROM (
+  SELECT city, id, name, views,
+         row_number() OVER (PARTITION BY city ORDER BY views DESC, id, name, street, zipcode,
+                            floors, "year", parking, prob_price) AS "rank"
+  FROM clean)
+WHERE "rank" <= 3
+"""

@@ -68,3 +68,37 @@ def patients_stay_length(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def patients_multi_unit_stays(spark: SparkSession, base_dir: str) -> DataFrame:
     return multi_unit_stays(load_patients(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``patients`` table ---------------
+
+PATIENTS_AGE_BY_GENDER_SQL = r"""
+SELECT gender,
+       avg(CASE WHEN age IS NULL THEN NULL
+                WHEN regexp_matches(age, '^\d') THEN CAST(regexp_extract(age, '^(\d+)', 1) AS DOUBLE)
+                ELSE 0 END) AS avg_age,
+       min(age) AS min_age, max(age) AS max_age, count(*) AS patient_count
+FROM patients GROUP BY gender
+"""
+
+PATIENTS_OUTCOME_BY_UNITTYPE_SQL = """
+SELECT unittype, count(*) AS stays,
+       count(*) FILTER (WHERE hospitaldischargestatus IN ('Alive', 'Expired')) AS known,
+       count(*) FILTER (WHERE hospitaldischargestatus = 'Expired') AS expired,
+       CAST(count(*) FILTER (WHERE hospitaldischargestatus = 'Expired') AS DOUBLE)
+         / nullif(count(*) FILTER (WHERE hospitaldischargestatus IN ('Alive', 'Expired')), 0)
+         AS expired_share
+FROM patients GROUP BY unittype
+"""
+
+PATIENTS_STAY_LENGTH_SQL = """
+SELECT hospitalid, count(*) AS stays, avg(unitdischargeoffset / 60.0) AS avg_unit_hours,
+       avg((hospitaldischargeoffset - hospitaladmitoffset) / 60.0) AS avg_hospital_hours
+FROM patients GROUP BY hospitalid
+"""
+
+PATIENTS_MULTI_UNIT_STAYS_SQL = """
+SELECT patienthealthsystemstayid, count(*) AS unit_stays, max(unitvisitnumber) AS max_visit,
+       coalesce(bool_or(hospitaldischargestatus = 'Expired'), false) AS expired
+FROM patients GROUP BY patienthealthsystemstayid HAVING count(*) >= 2
+"""

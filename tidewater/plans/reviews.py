@@ -16,7 +16,12 @@ from tidewater.functions.numeric import nan_to_null
 from tidewater.operators.aggregates import profile_columns
 from tidewater.operators.cleaning import drop_empty_rows
 from tidewater.operators.relational import top_k
-from tidewater.plans.listings import LISTING_COLUMNS, clean_listings, load_raw_listings
+from tidewater.plans.listings import (
+    CLEAN_LISTINGS_SQL,
+    LISTING_COLUMNS,
+    clean_listings,
+    load_raw_listings,
+)
 from tidewater.session import run_folder
 from tidewater.sources import sinks
 from tidewater.sources.pickles import decode_review_dumps
@@ -202,3 +207,63 @@ def reviews_all_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return all_sources_top_rated(load_reviews(spark, base_dir),
                                  read_table(spark, base_dir, "review_dumps"),
                                  load_raw_listings(spark, base_dir))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables ----------------------------
+# Unlike the plans above, these build every (review, listing) pair explicitly.
+
+_PAIRS_SQL = CLEAN_LISTINGS_SQL + """,
+reviews AS (
+  SELECT name,
+         CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating,
+         CASE WHEN isnan(convenience) THEN NULL ELSE convenience END AS convenience,
+         CASE WHEN isnan(security) THEN NULL ELSE security END AS security,
+         CASE WHEN isnan(functionality) THEN NULL ELSE functionality END AS functionality,
+         comment
+  FROM listing_reviews
+),
+pairs AS (
+  SELECT r.*, l.city FROM reviews r JOIN clean l ON r.name = l.name
+)
+"""
+
+REVIEWS_TOP_RATED_SQL = _PAIRS_SQL + """
+SELECT name, avg(rating) AS avg_rating FROM pairs GROUP BY name
+ORDER BY avg_rating DESC NULLS LAST, name ASC LIMIT 10
+"""
+
+REVIEWS_CONVENIENT_SQL = _PAIRS_SQL + """
+SELECT name, convenience, comment FROM pairs WHERE convenience > 4.5 ORDER BY convenience DESC
+"""
+
+REVIEWS_PER_CITY_SQL = _PAIRS_SQL + """
+SELECT city, count(*) AS review_count FROM pairs GROUP BY city ORDER BY review_count DESC
+"""
+
+REVIEWS_UNMATCHED_SQL = _PAIRS_SQL + """
+SELECT name, count(*) AS review_count FROM reviews r
+WHERE name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM clean l WHERE l.name = r.name)
+GROUP BY name
+"""
+
+LISTING_REVIEW_SCORES_SQL = _PAIRS_SQL + """
+SELECT name, count(*) AS reviews, avg(rating) AS avg_rating,
+       avg(convenience) AS avg_convenience, avg(security) AS avg_security,
+       avg(functionality) AS avg_functionality
+FROM reviews r WHERE EXISTS (SELECT 1 FROM clean l WHERE l.name = r.name)
+GROUP BY name
+"""
+
+REVIEWS_PROFILE_SQL = """
+SELECT 'name' AS "column", 'string' AS data_type, count(name) AS non_null, count(*) AS "rows"
+  FROM listing_reviews
+UNION ALL SELECT 'rating', 'double', count(*) FILTER (WHERE NOT isnan(rating)), count(*)
+  FROM listing_reviews
+UNION ALL SELECT 'convenience', 'double', count(*) FILTER (WHERE NOT isnan(convenience)), count(*)
+  FROM listing_reviews
+UNION ALL SELECT 'security', 'double', count(*) FILTER (WHERE NOT isnan(security)), count(*)
+  FROM listing_reviews
+UNION ALL SELECT 'functionality', 'double', count(*) FILTER (WHERE NOT isnan(functionality)),
+  count(*) FROM listing_reviews
+UNION ALL SELECT 'comment', 'string', count(comment), count(*) FROM listing_reviews
+"""

@@ -80,3 +80,39 @@ def latest_job(reviews: DataFrame, table_path: str) -> DataFrame:
 def shop_reviews_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "shop_reviews_latest")
     return latest_job(load_shop_reviews(spark, base_dir), f"{out}/shop_reviews")
+
+
+# Reference SQL (DuckDB dialect) over the raw ``shop_reviews`` table -----------
+
+_PUBLISHED_SQL = """coalesce(try_strptime(published_at, '%Y-%m-%dT%H:%M:%SZ'),
+         try_strptime(published_at, '%d.%m.%Y %H:%M'),
+         try_strptime(published_at, '%Y-%m-%d'))"""
+
+SHOP_REVIEWS_HIGH_RATED_SQL = "SELECT * FROM shop_reviews WHERE rating > 4.0"
+
+SHOP_REVIEWS_BY_CATEGORY_SQL = """
+SELECT primary_category, count(*) AS reviews, count(rating) AS rated, avg(rating) AS avg_rating
+FROM shop_reviews GROUP BY primary_category
+"""
+
+SHOP_REVIEWS_MONTHLY_SQL = f"""
+SELECT strftime({_PUBLISHED_SQL}, '%Y-%m') AS month, count(*) AS reviews,
+       avg(rating) AS avg_rating
+FROM shop_reviews GROUP BY 1
+"""
+
+SHOP_REVIEWS_SKU_RATINGS_SQL = f"""
+SELECT sku, count(*) AS reviews, count(DISTINCT reviewer_name) AS reviewers,
+       avg(rating) AS avg_rating, CAST(max({_PUBLISHED_SQL}) AS DATE) AS last_published
+FROM shop_reviews GROUP BY sku
+"""
+
+SHOP_REVIEWS_LATEST_SQL = """
+SELECT id, url, name, sku, price, currency, primary_category, reviewer_name, review_title,
+       description, rating, published_at, scraped_at
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY url, reviewer_name, review_title, description
+        ORDER BY scraped_at DESC NULLS LAST, id DESC) AS rn
+      FROM shop_reviews)
+WHERE rn = 1
+"""
