@@ -11,17 +11,22 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "n/a", "#N
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";",
                    schema: T.StructType | str | None = None,
-                   multiline: bool = False) -> DataFrame:
+                   multiline: bool = False, keep_empty_text: bool = True) -> DataFrame:
     """Read a delimited text file with a header.
 
     Without a schema every column is read as text, so cleaning decides what is a
     number (inference would need an extra pass over the data). Doubled quotes
     escape quotes, as spreadsheet tools write them. Blank lines are skipped.
+    With ``keep_empty_text`` a quoted empty field (``""``) reads as empty text
+    and an unquoted empty field as NULL, which is how ``write_csv`` tells them
+    apart.
     """
     reader = (spark.read.option("header", "true").option("sep", sep)
               .option("quote", '"').option("escape", '"')
               .option("multiLine", str(multiline).lower())
               .option("encoding", "UTF-8"))
+    if keep_empty_text:
+        reader = reader.option("nullValue", "\u0000")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -23,7 +23,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     (df.write.mode("overwrite")
      .option("header", "true").option("sep", sep)
      .option("quote", '"').option("escape", '"')
-     .option("emptyValue", "").option("encoding", "UTF-8")
+     .option("encoding", "UTF-8")
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
