@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import numeric_stats
+from tidewater.operators.components import connected_components
 from tidewater.operators.cleaning import coerce_numeric, drop_empty_rows, fill_missing
 from tidewater.operators.relational import top_k, top_k_per_group
 from tidewater.session import run_folder
@@ -82,6 +83,25 @@ def top_viewed_per_city(clean: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("city", "rank", "id", "name", "views")
 
 
+def duplicate_groups(raw: DataFrame) -> DataFrame:
+    """Group listing ids that share a name, or share both street and city.
+
+    Links are transitive: the groups are the connected components of the ids
+    over those shared keys. ``group_id`` is the smallest id of each group;
+    ids without links form their own group.
+    """
+    rows = raw.where(F.col("id").isNotNull())
+    def present(c):
+        return F.col(c).isNotNull() & (F.col(c) != "")
+    by_name = rows.where(present("name")).select(
+        "id", F.concat(F.lit("n"), F.col("name")).alias("key"))
+    by_address = rows.where(present("street") & present("city")).select(
+        "id", F.concat(F.lit("a"), F.to_json(F.array("street", "city"))).alias("key"))
+    comps = connected_components(rows.select(F.col("id").alias("node")).distinct(),
+                                 by_name.unionByName(by_address).withColumnRenamed("id", "node"))
+    return comps.select(F.col("node").alias("id"), F.col("component").alias("group_id"))
+
+
 # Entry points over the stored tables ---------------------------------------
 
 def listings_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,6 +136,10 @@ def listings_top_viewed_per_city(spark: SparkSession, base_dir: str) -> DataFram
     return top_viewed_per_city(listings_clean(spark, base_dir))
 
 
+def listing_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return duplicate_groups(load_raw_listings(spark, base_dir))
+
+
 def ingest_listings(raw: DataFrame, table_path: str, report_dir: str) -> DataFrame:
     """The listings job: clean, replace the listings table, write the four reports.
 

@@ -16,6 +16,7 @@ from tidewater.functions.text import strip_text
 from tidewater.operators.aggregates import value_counts
 from tidewater.operators.cleaning import drop_empty_rows
 from tidewater.operators.relational import top_k, union_aligned
+from tidewater.operators.sketches import heavy_hitters
 from tidewater.session import run_folder
 from tidewater.sources import sinks
 from tidewater.sources.blocks import (
@@ -125,6 +126,12 @@ def bad_numbers(raw: DataFrame) -> DataFrame:
     return fields.where(v.isNotNull() & (strip_spaces(v) != "") & ~is_decimal_text(v))
 
 
+def genre_heavy_hitters(tracks: DataFrame, support: float = 0.01,
+                        error: float = 0.001) -> DataFrame:
+    """Whole genre labels holding at least ``support`` of the rows, in bounded memory."""
+    return heavy_hitters(tracks.select("genre"), "genre", support, error)
+
+
 def block_keys(track_files: DataFrame) -> DataFrame:
     """Every key used in the block files: blocks carrying it and files with such a block."""
     blocks = explode_blocks(track_files)
@@ -169,6 +176,10 @@ def tracks_year_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return year_stats(load_merged(spark, base_dir))
 
 
+def tracks_genre_heavy_hitters_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return genre_heavy_hitters(load_merged(spark, base_dir))
+
+
 def tracks_bad_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     return bad_numbers(raw_tracks(read_table(spark, base_dir, "tracks_csv"),
                                   read_table(spark, base_dir, "track_files")))
