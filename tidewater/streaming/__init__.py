@@ -1,0 +1 @@
+"""Streaming jobs: block-file ingest, live inventory replay, hourly change counts."""
