@@ -17,11 +17,18 @@ from tidewater.operators import replay as rp
 
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
+# Stored columns of the replayed rows; fixed so that a state with no rows left
+# (every name removed) still reads back.
+STATE_SCHEMA = ("name string, price double, quantity long, category string, fromCity string, "
+                "isAvailable boolean, views long, update_count long, applied_through long")
+
 
 def save_state(rows: DataFrame, state_dir: str, applied_through: int) -> None:
     """Store replayed rows as the state after the changes up to ``applied_through``."""
     spark = rows.sparkSession
-    (rows.withColumn("applied_through", F.lit(applied_through).cast("long"))
+    typed = rows.withColumn("applied_through", F.lit(applied_through))
+    (typed.select(*[F.col(c).cast(t) for c, t in
+                    (part.split() for part in STATE_SCHEMA.split(", "))])
      .write.mode("overwrite").options(**_DYNAMIC).partitionBy("applied_through")
      .parquet(f"{state_dir}/rows"))
     (spark.range(1).select(F.lit(applied_through).cast("long").alias("applied_through"),
@@ -42,7 +49,7 @@ def last_applied(spark: SparkSession, state_dir: str) -> int | None:
 
 
 def load_state(spark: SparkSession, state_dir: str, applied_through: int) -> DataFrame:
-    rows = spark.read.parquet(f"{state_dir}/rows")
+    rows = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/rows")
     return rows.where(F.col("applied_through") == applied_through).drop("applied_through")
 
 
