@@ -9,14 +9,21 @@ undercounts every item by at most ``N / (k + 1)`` for ``N`` values in total.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Tasks run this module's functions; ship their code with the task so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def _reduce(counts: dict, k: int) -> dict:
     if len(counts) <= k:
         return counts

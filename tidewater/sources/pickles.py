@@ -10,12 +10,18 @@ from __future__ import annotations
 
 import io
 import pickle
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Tasks run this module's functions; ship their code with the task so executors
+# need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 REVIEW_FIELDS = ("name", "rating", "convenience", "security", "functionality", "comment")
 REVIEW_NUMERIC = ("rating", "convenience", "security", "functionality")
 
