@@ -96,3 +96,29 @@ def test_all_sources_adds_decoded_uploads(spark, sf001):
     avgs = [r.avg_rating for r in ranked]
     assert all(a is not None and not math.isnan(a) for a in avgs)
     assert avgs == sorted(avgs, reverse=True)
+
+
+def test_sql_helpers_bind_parameters(spark, sf001, scratch_dir):
+    from tidewater.sources.tables import create_table, register_tables, run_sql
+    register_tables(spark, sf001, ["fashion_products"])
+    got = run_sql(spark, "SELECT count(*) AS n FROM fashion_products WHERE price > :p",
+                  p=50).first().n
+    assert got == spark.read.parquet(f"{sf001}/fashion_products.parquet") \
+        .where("price > 50").count()
+    table = create_table(spark, "empty_catalog", "product_id BIGINT, price DOUBLE",
+                         f"{scratch_dir}/empty_catalog")
+    assert table.count() == 0 and table.columns == ["product_id", "price"]
+
+
+def test_pickle_files_from_a_folder(spark, scratch_dir):
+    import os
+    # made-up upload files
+    os.makedirs(f"{scratch_dir}/up")
+    with open(f"{scratch_dir}/up/a.pkl", "wb") as fh:
+        fh.write(pickle.dumps([{"name": "x", "rating": 3.0}]))
+    with open(f"{scratch_dir}/up/b.pkl", "wb") as fh:
+        fh.write(pickle.dumps({"name": "single record"}))
+    from tidewater.sources.pickles import read_pickle_files
+    decoded = decode_review_dumps(read_pickle_files(spark, f"{scratch_dir}/up")).collect()
+    got = sorted(((r.name or "", r.error is None) for r in decoded))
+    assert got == [("", False), ("x", True)]

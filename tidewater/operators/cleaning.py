@@ -54,3 +54,20 @@ def fill_missing(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         elif isinstance(dtype, T.NumericType):
             filled[name] = F.coalesce(c, F.lit(0).cast(dtype))
     return df.withColumns(filled)
+
+
+def with_constants(df: DataFrame, values: dict[str, tuple[object, str]]) -> DataFrame:
+    """Add or overwrite columns with a constant (or NULL) of a given type.
+
+    ``values`` maps a column to ``(value, spark_type)``, e.g. ``{"explicit": (None, "string")}``.
+    """
+    return df.withColumns({c: F.lit(v).cast(t) for c, (v, t) in values.items()})
+
+
+def update_where(df: DataFrame, column: str, predicate: Column, new_value: Column) -> DataFrame:
+    """Rewrite ``column`` to ``new_value`` on rows where ``predicate`` is true.
+
+    A NULL predicate leaves the row unchanged, as a SQL ``UPDATE ... WHERE`` does.
+    """
+    return df.withColumn(column, F.when(F.coalesce(predicate, F.lit(False)), new_value)
+                         .otherwise(F.col(column)))

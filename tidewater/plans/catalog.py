@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.cleaning import update_where
 from tidewater.operators.relational import top_k, top_k_per_group
 from tidewater.session import run_folder
 from tidewater.sources import sinks
@@ -33,9 +34,9 @@ def rises(rating: Column) -> Column:
 
 def raise_prices(catalog: DataFrame) -> DataFrame:
     """All rows with ``price`` as a double, multiplied by 1.1 where the rating qualifies."""
-    price = F.col("price").cast("double")
-    return catalog.withColumn(
-        "price", F.when(rises(F.col("rating")), price * F.lit(RISE_FACTOR)).otherwise(price))
+    as_double = catalog.withColumn("price", F.col("price").cast("double"))
+    return update_where(as_double, "price", F.col("rating") > RISE_MIN_RATING,
+                        F.col("price") * F.lit(RISE_FACTOR))
 
 
 def price_changes(catalog: DataFrame) -> DataFrame:

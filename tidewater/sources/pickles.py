@@ -15,7 +15,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Tasks run this module's functions; ship their code with the task so executors
@@ -83,22 +84,43 @@ def _text(value):
     return value if isinstance(value, str) else (None if value is None else str(value))
 
 
+OUTPUT_ROWS = 10_000
+
+_DTYPES = {"dump_id": "int64", "name": "string", "rating": "float64", "convenience": "float64",
+           "security": "float64", "functionality": "float64", "comment": "string",
+           "error": "string"}
+
+
+def _frame(rows: list[dict]) -> pd.DataFrame:
+    """Rows as a frame with fixed column types, so all-missing columns keep their type."""
+    return pd.DataFrame(rows, columns=list(_DTYPES)).astype(_DTYPES)
+
+
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Decode payloads, yielding at most ``OUTPUT_ROWS`` rows at a time.
+
+    Input batches are bounded in bytes by Spark; output is flushed in chunks so
+    a batch of large uploads never becomes one huge frame.
+    """
+    out = []
     for batch in batches:
-        out = []
         for dump_id, payload in zip(batch["dump_id"], batch["payload"]):
             try:
                 records = decode_records(bytes(payload))
             except ValueError as exc:
                 out.append({"dump_id": dump_id, "error": str(exc)})
-                continue
+                records = []
             for rec in records:
                 row = {"dump_id": dump_id, "error": None,
                        "name": _text(rec.get("name")), "comment": _text(rec.get("comment"))}
                 for field in REVIEW_NUMERIC:
                     row[field] = _number(rec.get(field))
                 out.append(row)
-        yield pd.DataFrame(out, columns=[f.name for f in DECODED_SCHEMA.fields])
+                if len(out) >= OUTPUT_ROWS:
+                    yield _frame(out)
+                    out = []
+    if out:
+        yield _frame(out)
 
 
 def decode_review_dumps(dumps: DataFrame) -> DataFrame:
@@ -108,3 +130,14 @@ def decode_review_dumps(dumps: DataFrame) -> DataFrame:
     gives one row with only ``dump_id`` and ``error`` set.
     """
     return dumps.select("dump_id", "payload").mapInPandas(_decode_batches, DECODED_SCHEMA)
+
+
+def read_pickle_files(spark: SparkSession, folder: str, glob: str = "*.pkl") -> DataFrame:
+    """Uploaded pickle files in ``folder`` as ``(dump_id, path, payload)`` rows.
+
+    ``dump_id`` is a 64-bit hash of the path, stable across reruns.
+    """
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(folder))
+    return files.select(F.xxhash64("path").alias("dump_id"), "path",
+                        F.col("content").alias("payload"))

@@ -32,3 +32,24 @@ def stage_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to a new folder and read it back (for reuse by several reports)."""
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def register_tables(spark: SparkSession, base_dir: str, names: list[str]) -> None:
+    """Expose the Parquet tables ``names`` under ``base_dir`` as temporary views for SQL."""
+    for name in names:
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)
+
+
+def run_sql(spark: SparkSession, sql: str, **params) -> DataFrame:
+    """Run SQL with named parameters bound safely (``WHERE price > :min_price``)."""
+    return spark.sql(sql, args=params)
+
+
+def create_table(spark: SparkSession, name: str, schema_ddl: str, location: str) -> DataFrame:
+    """Declare an empty Parquet table at ``location`` unless one exists; return it.
+
+    Keys are not enforced: Parquet tables hold whatever rows are written.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema_ddl}) USING parquet "
+              f"LOCATION '{location}'")
+    return spark.table(name)
