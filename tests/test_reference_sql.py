@@ -14,6 +14,11 @@ CASES = [
     (listings.listings_city_price_stats, listings.LISTINGS_CITY_PRICE_STATS_SQL, ["listings"]),
     (listings.listings_top_viewed_per_city, listings.LISTINGS_TOP_VIEWED_PER_CITY_SQL,
      ["listings"]),
+    (listings.listings_bad_numbers, listings.LISTINGS_BAD_NUMBERS_SQL, ["listings"]),
+    (reviews.reviews_name_variants, reviews.REVIEWS_NAME_VARIANTS_SQL,
+     ["listings", "listing_reviews"]),
+    (inventory.inventory_name_variants, inventory.INVENTORY_NAME_VARIANTS_SQL,
+     ["inventory", "inventory_changes"]),
     (reviews.reviews_top_rated, reviews.REVIEWS_TOP_RATED_SQL, ["listings", "listing_reviews"]),
     (reviews.reviews_convenient, reviews.REVIEWS_CONVENIENT_SQL,
      ["listings", "listing_reviews"]),

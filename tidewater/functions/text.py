@@ -79,6 +79,11 @@ def pairs_to_map(pairs: Column) -> Column:
     return F.map_from_entries(last_of_key)
 
 
+def name_key(c: Column | str) -> Column:
+    """A matching key that ignores case and surrounding white space."""
+    return F.lower(strip_text(_col(c)))
+
+
 def parse_flag(c: Column | str) -> Column:
     """True exactly when the trimmed text is ``true`` in any case."""
     return F.coalesce(F.lower(strip_text(_col(c))) == "true", F.lit(False))

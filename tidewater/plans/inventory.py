@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import parse_decimal
-from tidewater.functions.text import strip_text
+from tidewater.functions.text import name_key, strip_text
 from tidewater.operators import replay as rp
 from tidewater.operators.aggregates import numeric_stats
 from tidewater.operators.ordered import running_aggregate
@@ -91,6 +91,19 @@ def unknown_changes(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
     return per_name.join(snapshot.select("name").distinct(), "name", "left_anti")
 
 
+def name_variants(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Change names with no exact inventory match that match one ignoring case and spaces.
+
+    One row per (change name, inventory name) pair with the change name's log
+    rows, to repair names that the replay would otherwise ignore.
+    """
+    unknown = unknown_changes(changes, snapshot).select("name", "changes")
+    names = snapshot.select(F.col("name").alias("inventory_name")).distinct()
+    return (unknown.withColumn("_k", name_key("name"))
+            .join(names.withColumn("_k", name_key("inventory_name")), "_k")
+            .select("name", "inventory_name", "changes"))
+
+
 def removed_names(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
     removals = (changes.where(F.col("name").isNotNull()
                               & (strip_text(F.col("method")) == rp.REMOVE_METHOD))
@@ -186,6 +199,10 @@ def inventory_unknown_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return unknown_changes(load_changes(spark, base_dir), load_snapshot(spark, base_dir))
 
 
+def inventory_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return name_variants(load_changes(spark, base_dir), load_snapshot(spark, base_dir))
+
+
 def inventory_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     return removed_names(load_changes(spark, base_dir), load_snapshot(spark, base_dir))
 
@@ -373,3 +390,14 @@ FROM (SELECT seq, logged_at,
       FROM inventory_changes WHERE logged_at IS NOT NULL)
 WHERE logged_at < prior_max
 """
+
+INVENTORY_NAME_VARIANTS_SQL = r"""
+WITH unknown AS (
+  SELECT name, count(*) AS changes FROM inventory_changes c
+  WHERE name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM inventory i WHERE i.name = c.name)
+  GROUP BY name),
+names AS (SELECT DISTINCT name AS inventory_name FROM inventory)
+SELECT u.name, n.inventory_name, u.changes FROM unknown u JOIN names n
+  ON lower(regexp_replace(u.name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+   = lower(regexp_replace(n.inventory_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.aggregates import numeric_stats
 from tidewater.operators.components import connected_components
+from tidewater.functions.numeric import is_decimal_text, strip_spaces
 from tidewater.operators.cleaning import coerce_numeric, drop_empty_rows, fill_missing
 from tidewater.operators.relational import top_k, top_k_per_group
 from tidewater.session import run_folder
@@ -83,6 +84,19 @@ def top_viewed_per_city(clean: DataFrame, k: int = 3) -> DataFrame:
     return ranked.select("city", "rank", "id", "name", "views")
 
 
+def bad_numbers(raw: DataFrame) -> DataFrame:
+    """One row per (listing row, numeric field) whose non-blank text is not a number.
+
+    These values become 0 when the listings are cleaned; the report lets data
+    owners fix them at the source.
+    """
+    entries = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("raw_value"))
+                        for c in LISTING_NUMERIC])
+    fields = raw.select("id", F.inline(entries))
+    v = F.col("raw_value")
+    return fields.where(v.isNotNull() & (strip_spaces(v) != "") & ~is_decimal_text(v))
+
+
 def duplicate_groups(raw: DataFrame) -> DataFrame:
     """Group listing ids that share a name, or share both street and city.
 
@@ -140,6 +154,10 @@ def listing_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     return duplicate_groups(load_raw_listings(spark, base_dir))
 
 
+def listings_bad_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return bad_numbers(load_raw_listings(spark, base_dir))
+
+
 def ingest_listings(raw: DataFrame, table_path: str, report_dir: str) -> DataFrame:
     """The listings job: clean, replace the listings table, write the four reports.
 
@@ -241,3 +259,13 @@ SELECT city, "rank", id, name, views FROM (
   FROM clean)
 WHERE "rank" <= 3
 """
+
+LISTINGS_BAD_NUMBERS_SQL = r"""
+SELECT id, field, raw_value FROM (
+  SELECT id, 'floors' AS field, floors AS raw_value FROM listings
+  UNION ALL SELECT id, 'year', "year" FROM listings
+  UNION ALL SELECT id, 'prob_price', prob_price FROM listings
+  UNION ALL SELECT id, 'views', views FROM listings)
+WHERE raw_value IS NOT NULL AND regexp_replace(raw_value, '^\s+|\s+$', '', 'g') <> ''
+  AND NOT regexp_matches(raw_value, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+"""

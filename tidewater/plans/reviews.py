@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import nan_to_null
+from tidewater.functions.text import name_key
 from tidewater.operators.aggregates import profile_columns
 from tidewater.operators.cleaning import drop_empty_rows
 from tidewater.operators.relational import top_k
@@ -94,6 +95,14 @@ def unmatched(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     return counts.join(listing_names(listings).select("name"), "name", "left_anti")
 
 
+def name_variants(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+    """Review names with no exact listing match that match one ignoring case and spaces."""
+    names = listing_names(listings).select(F.col("name").alias("listing_name"))
+    return (unmatched(reviews, listings).withColumn("_k", name_key("name"))
+            .join(names.withColumn("_k", name_key("listing_name")), "_k")
+            .select("name", "listing_name", F.col("review_count").alias("reviews")))
+
+
 def scores_per_name(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Per listing name with reviews: review rows and the mean of each score."""
     stats = review_stats_per_name(reviews).join(listing_names(listings).select("name"), "name")
@@ -136,6 +145,10 @@ def reviews_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
     return unmatched(*_inputs(spark, base_dir))
 
 
+def reviews_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return name_variants(*_inputs(spark, base_dir))
+
+
 def listing_review_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return scores_per_name(*_inputs(spark, base_dir))
 
@@ -267,3 +280,14 @@ UNION ALL SELECT 'functionality', 'double', count(*) FILTER (WHERE NOT isnan(fun
   count(*) FROM listing_reviews
 UNION ALL SELECT 'comment', 'string', count(comment), count(*) FROM listing_reviews
 """
+
+REVIEWS_NAME_VARIANTS_SQL = _PAIRS_SQL + r"""
+, unknown AS (
+  SELECT name, count(*) AS reviews FROM reviews r
+  WHERE name IS NOT NULL AND NOT EXISTS (SELECT 1 FROM clean l WHERE l.name = r.name)
+  GROUP BY name),
+names AS (SELECT DISTINCT name AS listing_name FROM clean)
+SELECT u.name, n.listing_name, u.reviews FROM unknown u JOIN names n
+  ON lower(regexp_replace(u.name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+   = lower(regexp_replace(n.listing_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+"""
