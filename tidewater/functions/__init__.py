@@ -14,6 +14,7 @@ from tidewater.functions.text import (
     decode_utf8_strict,
     key_value_pairs,
     last_value_of,
+    name_key,
     pairs_to_map,
     parse_flag,
     strip_text,
@@ -21,7 +22,7 @@ from tidewater.functions.text import (
 
 __all__ = [
     "decode_utf8_lenient", "decode_utf8_strict", "is_decimal_text", "key_value_pairs",
-    "last_value_of", "leading_number", "nan_to_null", "pairs_to_map", "parse_date_any",
+    "last_value_of", "leading_number", "name_key", "nan_to_null", "pairs_to_map", "parse_date_any",
     "parse_decimal", "parse_flag", "parse_integer", "parse_timestamp_any", "strip_spaces",
     "strip_text",
 ]

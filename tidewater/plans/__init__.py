@@ -1,0 +1 @@
+"""Reports and jobs, one module per domain."""
