@@ -122,3 +122,16 @@ def test_pickle_files_from_a_folder(spark, scratch_dir):
     decoded = decode_review_dumps(read_pickle_files(spark, f"{scratch_dir}/up")).collect()
     got = sorted(((r.name or "", r.error is None) for r in decoded))
     assert got == [("", False), ("x", True)]
+
+
+def test_rerun_replaces_the_table(spark, sf0001, scratch_dir):
+    from tidewater.plans import listings
+    from tidewater.sources.tables import read_current
+    raw = listings.load_raw_listings(spark, sf0001)
+    first = listings.ingest_listings(raw, f"{scratch_dir}/listings", f"{scratch_dir}/r1").count()
+    again = listings.ingest_listings(raw, f"{scratch_dir}/listings", f"{scratch_dir}/r2")
+    assert again.count() == first
+    stored = read_current(spark, f"{scratch_dir}/listings", again.schema)
+    assert stored.count() == first
+    report = spark.read.text(f"{scratch_dir}/r2/top_viewed").first().value
+    assert report.startswith("[") and report.count('"id"') == 17

@@ -1,11 +1,10 @@
 """Saved replay state: resume a stopped inventory replay where it left off.
 
-The state folder holds the replayed rows of every completed step in a
-partition named by the last applied ``seq`` (``applied_through=S``), and a
-small ``progress`` table with one commit row per step. A step is visible only
-once its commit row exists, and rewriting a step replaces just its own
-partition, so a step interrupted half-way, or repeated, never leaves
-duplicate rows behind.
+Each completed step stores its replayed rows as a committed version keyed by
+the last applied ``seq`` (see ``tidewater.sources.committed``). Nothing is
+overwritten: a step interrupted half-way is never committed, and a repeated
+step commits a newer copy of the same rows, so the state never holds
+duplicates.
 """
 
 from __future__ import annotations
@@ -14,42 +13,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import replay as rp
-
-_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+from tidewater.sources.committed import commits, read_committed, write_version
 
 # Stored columns of the replayed rows; fixed so that a state with no rows left
 # (every name removed) still reads back.
 STATE_SCHEMA = ("name string, price double, quantity long, category string, fromCity string, "
-                "isAvailable boolean, views long, update_count long, applied_through long")
+                "isAvailable boolean, views long, update_count long")
+_KEY = ("applied_through",)
 
 
 def save_state(rows: DataFrame, state_dir: str, applied_through: int) -> None:
     """Store replayed rows as the state after the changes up to ``applied_through``."""
-    spark = rows.sparkSession
-    typed = rows.withColumn("applied_through", F.lit(applied_through))
-    (typed.select(*[F.col(c).cast(t) for c, t in
-                    (part.split() for part in STATE_SCHEMA.split(", "))])
-     .write.mode("overwrite").options(**_DYNAMIC).partitionBy("applied_through")
-     .parquet(f"{state_dir}/rows"))
-    (spark.range(1).select(F.lit(applied_through).cast("long").alias("applied_through"),
-                           F.current_timestamp().alias("committed_at"))
-     .write.mode("overwrite").options(**_DYNAMIC).partitionBy("applied_through")
-     .parquet(f"{state_dir}/progress"))
+    typed = rows.select(*[F.col(c).cast(t) for c, t in
+                          (part.split() for part in STATE_SCHEMA.split(", "))])
+    write_version(typed, state_dir, {"applied_through": applied_through})
 
 
 def last_applied(spark: SparkSession, state_dir: str) -> int | None:
     """The last committed ``seq``, or None when nothing was saved yet."""
-    try:
-        progress = spark.read.parquet(f"{state_dir}/progress")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    return progress.agg(F.max("applied_through")).first()[0]
+    done = commits(spark, state_dir)
+    return None if done is None else done.agg(F.max("applied_through")).first()[0]
 
 
 def load_state(spark: SparkSession, state_dir: str, applied_through: int) -> DataFrame:
-    rows = spark.read.schema(STATE_SCHEMA).parquet(f"{state_dir}/rows")
+    rows = read_committed(spark, state_dir, STATE_SCHEMA, _KEY)
     return rows.where(F.col("applied_through") == applied_through).drop("applied_through")
 
 

@@ -1,7 +1,8 @@
 """Report writers.
 
 Large results are written by the distributed writers (Parquet, CSV, JSON
-lines). The document-shaped sinks (one JSON array, object, map or table
+lines). Writers refuse to write into an existing folder rather than replace
+it; each run writes its reports to a folder of its own. The document-shaped sinks (one JSON array, object, map or table
 document) gather a *reduced* result into a single value on the executors, so
 they are meant for reports whose size is bounded by the report, such as a
 top-k list or one row per category.
@@ -20,7 +21,7 @@ _JSON_OPTS = {"ignoreNullFields": "false"}
 
 def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     """UTF-8 delimited text with a header; quotes are doubled, spaces kept."""
-    (df.write.mode("overwrite")
+    (df.write
      .option("header", "true").option("sep", sep)
      .option("quote", '"').option("escape", '"')
      .option("encoding", "UTF-8")
@@ -31,7 +32,7 @@ def write_csv(df: DataFrame, path: str, sep: str = ";") -> None:
 
 def write_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per line, NULL fields written out."""
-    df.write.mode("overwrite").options(**_JSON_OPTS).json(path)
+    df.write.options(**_JSON_OPTS).json(path)
 
 
 def _ordered_rows(df: DataFrame, order: list[Column] | None) -> Column:
@@ -101,7 +102,7 @@ def json_table_document(df: DataFrame, primary_key: list[str],
 
 def write_document(doc: DataFrame, path: str) -> None:
     """Write a one-column ``json`` document DataFrame as a single text file."""
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    doc.coalesce(1).write.text(path)
 
 
 def json_bundle_parts(parts: dict[str, tuple[DataFrame, list[Column] | None]]) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tidewater.sources.committed import read_committed, write_version
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -14,24 +17,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return the stored table.
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the current content of the table at ``path`` and return it.
 
-    The write replaces earlier contents, so a rerun never appends. Reading the
-    result back cuts the lineage: later reports start from the stored files
-    rather than recomputing the inputs.
+    Nothing is deleted: the rows are written as a new committed version and
+    ``read_current`` returns only the newest one, so a rerun replaces the
+    table instead of appending to it. Reading the stored version back cuts the
+    lineage, so later reports start from the files rather than the inputs.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    write_version(df, path)
+    return read_current(df.sparkSession, path, df.schema)
 
 
-def stage_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once to a new folder and read it back (for reuse by several reports)."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def read_current(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The newest committed version of the table at ``path``."""
+    return read_committed(spark, path, schema)
 
 
 def register_tables(spark: SparkSession, base_dir: str, names: list[str]) -> None:

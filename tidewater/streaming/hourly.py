@@ -9,8 +9,8 @@ never depends on batch sizes:
   progress table (one row per batch);
 * inside a batch, the latest ``logged_at`` of the earlier rows is a running
   maximum in ``seq`` order, computed chunk-wise (no single-task window);
-* kept rows are counted per (hour, method) and written to a table partitioned
-  by batch id, so a retried batch replaces only its own counts;
+* kept rows are counted per (hour, method) and committed under the batch id
+  (see ``tidewater.sources.committed``), so a retried batch is counted once;
 * an hour is final once its end lies more than the allowed lateness before the
   latest ``logged_at`` seen: every later row for it would be dropped. Each
   batch writes the hours that became final in it to the ``final`` table.
@@ -27,22 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.operators.ordered import running_aggregate
+from tidewater.sources.committed import read_committed, write_version
 
-_DYNAMIC = {"partitionOverwriteMode": "dynamic"}
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").options(**_DYNAMIC).partitionBy("batch_id").parquet(path))
+COUNT_SCHEMA = "window_start timestamp, method string, changes long"
+PROGRESS_SCHEMA = "batch_max timestamp"
+_BATCH = ("batch_id",)
 
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
@@ -50,10 +39,8 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
     """Count one micro-batch of change rows (idempotent per ``batch_id``)."""
     spark = batch.sparkSession
     late_by = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
-    progress = _read_or_none(spark, f"{state_dir}/progress")
-    carried = None
-    if progress is not None:
-        carried = progress.where(F.col("batch_id") < batch_id).agg(F.max("batch_max")).first()[0]
+    progress = read_committed(spark, f"{state_dir}/progress", PROGRESS_SCHEMA, _BATCH)
+    carried = progress.where(F.col("batch_id") < batch_id).agg(F.max("batch_max")).first()[0]
     timed = batch.where(F.col("logged_at").isNotNull()).select("seq", "logged_at", "method")
     prior = running_aggregate(timed, "seq", "logged_at", "max", "prior_max", inclusive=False)
     if carried is not None:
@@ -62,23 +49,24 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
                        | (F.col("logged_at") >= F.col("prior_max") - late_by))
     counts = (kept.groupBy(F.date_trunc("hour", "logged_at").alias("window_start"), "method")
               .agg(F.count(F.lit(1)).alias("changes")))
-    _write_partition(counts, f"{state_dir}/counts", batch_id)
+    write_version(counts, f"{state_dir}/counts", {"batch_id": batch_id})
     batch_max = timed.agg(F.max("logged_at")).first()[0]
-    _write_partition(spark.range(1).select(F.lit(batch_max).cast("timestamp").alias("batch_max")),
-                     f"{state_dir}/progress", batch_id)
+    write_version(spark.range(1).select(F.lit(batch_max).cast("timestamp").alias("batch_max")),
+                  f"{state_dir}/progress", {"batch_id": batch_id})
     newest = max([t for t in (carried, batch_max) if t is not None], default=None)
     if newest is None:
         return
     horizon = newest - lateness
     before = None if carried is None else carried - lateness
-    all_counts = spark.read.parquet(f"{state_dir}/counts").where(F.col("batch_id") <= batch_id)
+    all_counts = read_committed(spark, f"{state_dir}/counts", COUNT_SCHEMA, _BATCH) \
+        .where(F.col("batch_id") <= batch_id)
     window_end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     newly_final = window_end <= F.lit(horizon)
     if before is not None:
         newly_final = newly_final & (window_end > F.lit(before))
     final = (all_counts.where(newly_final).groupBy("window_start", "method")
              .agg(F.sum("changes").cast("long").alias("changes")))
-    _write_partition(final, f"{state_dir}/final", batch_id)
+    write_version(final, f"{state_dir}/final", {"batch_id": batch_id})
 
 
 def start_hourly_counts(changes: DataFrame, state_dir: str, checkpoint: str,
@@ -92,14 +80,14 @@ def start_hourly_counts(changes: DataFrame, state_dir: str, checkpoint: str,
 
 def hourly_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """All counts so far (final and still open hours): ``window_start, method, changes``."""
-    counts = spark.read.parquet(f"{state_dir}/counts")
+    counts = read_committed(spark, f"{state_dir}/counts", COUNT_SCHEMA, _BATCH)
     return (counts.groupBy("window_start", "method")
             .agg(F.sum("changes").cast("long").alias("changes")))
 
 
 def final_hours(spark: SparkSession, state_dir: str) -> DataFrame:
     """The hours emitted as final so far."""
-    return spark.read.parquet(f"{state_dir}/final").drop("batch_id")
+    return read_committed(spark, f"{state_dir}/final", COUNT_SCHEMA, _BATCH).drop("batch_id")
 
 
 # Reference SQL (DuckDB dialect): the same counts computed over the whole log at once.
