@@ -159,13 +159,17 @@ def reviews_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def review_bundle_job(reviews: DataFrame, raw_listings: DataFrame, table_path: str,
                       report_path: str) -> DataFrame:
-    """Store the cleaned listings, then write the three reports as one document."""
+    """Store the cleaned listings, then write the three reports as one document.
+
+    The written document is read back as the result, so the reports are
+    computed once.
+    """
     listings = replace_table(clean_listings(raw_listings), table_path)
     doc = bundle(reviews, listings)
     sinks.write_document(doc.select(F.to_json(F.struct("q1", "q2", "q3"),
                                               {"ignoreNullFields": "false"}).alias("json")),
                          report_path)
-    return doc
+    return reviews.sparkSession.read.schema(doc.schema).json(report_path)
 
 
 def listing_reviews_bundle(spark: SparkSession, base_dir: str) -> DataFrame:

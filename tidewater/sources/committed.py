@@ -64,3 +64,14 @@ def read_committed(spark: SparkSession, root: str, schema: T.StructType | str,
     latest = done.groupBy(*key_cols).agg(F.max("attempt").alias("attempt"))
     data = spark.read.schema(T.StructType(fields)).parquet(f"{root}/data")
     return data.join(latest, [*key_cols, "attempt"], "left_semi").drop("attempt")
+
+
+def read_attempt(spark: SparkSession, root: str, schema: T.StructType | str, attempt: str,
+                 key_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of one known attempt (for a writer reading back what it just committed)."""
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
+    fields = list(schema.fields) + [T.StructField(k, T.LongType()) for k in key_cols] + \
+        [T.StructField("attempt", T.StringType())]
+    data = spark.read.schema(T.StructType(fields)).parquet(f"{root}/data")
+    return data.where(F.col("attempt") == attempt).drop("attempt", *key_cols)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidewater.sources.committed import read_committed, write_version
+from tidewater.sources.committed import read_attempt, read_committed, write_version
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -25,8 +25,8 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     table instead of appending to it. Reading the stored version back cuts the
     lineage, so later reports start from the files rather than the inputs.
     """
-    write_version(df, path)
-    return read_current(df.sparkSession, path, df.schema)
+    attempt = write_version(df, path)
+    return read_attempt(df.sparkSession, path, df.schema, attempt)
 
 
 def read_current(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
