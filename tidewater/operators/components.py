@@ -10,7 +10,7 @@ into pairs (quadratic in a hot key), labels propagate through the keys:
 Each round is two aggregations with partial reduction, so a key shared by a
 third of all nodes never lands whole in one task. Rounds repeat until no label
 changes; the number of rounds grows with the diameter of the link graph, not
-with its size. Labels are checkpointed to the shared checkpoint folder every
+with its size. Labels are written to the shared checkpoint folder every
 round, which cuts the lineage and survives executor loss.
 """
 
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.session import checkpoint_root
+from tidewater.session import stage
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
@@ -29,19 +29,21 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     ``nodes`` holds one column ``node`` (distinct ids); ``memberships`` holds
     ``(node, key)`` rows.
     """
-    checkpoint_root(nodes.sparkSession)
-    members = memberships.select(F.col(node).alias("node"), F.col(key).alias("key")).distinct()
-    members = members.checkpoint()
-    labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).checkpoint()
+    members = stage(memberships.select(F.col(node).alias("node"), F.col(key).alias("key"))
+                    .distinct(), "component-members")
+    labels = stage(nodes.select(F.col(node).alias("node"), F.col(node).alias("label")),
+                   "component-labels")
     for _ in range(max_rounds):
         key_labels = (members.join(labels, "node").groupBy("key")
                       .agg(F.min("label").alias("key_label")))
         reached = (members.join(key_labels, "key").groupBy("node")
                    .agg(F.min("key_label").alias("reached")))
-        updated = (labels.join(reached, "node", "left")
-                   .select("node", F.least("label", F.coalesce("reached", "label")).alias("label"),
-                           (F.coalesce("reached", "label") < F.col("label")).alias("changed"))
-                   .checkpoint())
+        updated = stage(labels.join(reached, "node", "left")
+                        .select("node",
+                                F.least("label", F.coalesce("reached", "label")).alias("label"),
+                                (F.coalesce("reached", "label") < F.col("label"))
+                                .alias("changed")),
+                        "component-labels")
         changed = updated.where("changed").count()
         labels = updated.drop("changed")
         if changed == 0:

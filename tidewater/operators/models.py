@@ -3,7 +3,9 @@
 Every labelled row is scored by a model that never saw it: rows are split into
 folds by a hash of their id (stable across reruns and executor loss), one
 pipeline is fitted per fold on the other folds, and the held-out predictions
-are stacked. Fitting and scoring are distributed Spark ML jobs.
+are stacked. Fitting and scoring are distributed Spark ML jobs; the features are
+computed once and staged under the checkpoint root, so the folds do not
+recompute them.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAsse
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
+
+from tidewater.session import stage
 
 
 def fold_of(id_cols: list[str], folds: int):
@@ -64,7 +67,8 @@ def out_of_fold(df: DataFrame, id_cols: list[str], label: str,
     ``prediction`` is ``"probability"`` (positive-class probability of a
     classifier) or ``"prediction"`` (a regressor's output).
     """
-    data = df.withColumn("__fold", fold_of(id_cols, folds)).persist(StorageLevel.MEMORY_AND_DISK)
+    # every fold reads the features several times: compute them once
+    data = stage(df.withColumn("__fold", fold_of(id_cols, folds)), "model-features")
     parts = []
     for f in range(folds):
         model = Pipeline(stages=make_stages()).fit(data.where(F.col("__fold") != f))

@@ -32,6 +32,7 @@ from tidewater.plans.patients import load_patients
 from tidewater.plans.shop_reviews import load_shop_reviews
 from tidewater.plans.tracks import load_merged
 from tidewater.sources.blocks import parse_block_files
+from tidewater.session import stage
 from tidewater.sources.tables import read_table
 
 # Mortality ---------------------------------------------------------------------
@@ -131,8 +132,10 @@ def shop_review_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tempo_clusters(tracks: DataFrame, k: int = 6, seed: int = 17) -> DataFrame:
     """K-means on standardised tempo, loudness and duration; one row per clustered song."""
-    usable = tracks.where(F.col("tempo").isNotNull() & F.col("loudness").isNotNull()
-                          & F.col("duration_ms").isNotNull())
+    usable = stage(tracks.where(F.col("tempo").isNotNull() & F.col("loudness").isNotNull()
+                                & F.col("duration_ms").isNotNull())
+                   .select("artist", "song", "tempo", "loudness", "duration_ms"),
+                   "cluster-features")
     raw = VectorAssembler(inputCols=["tempo", "loudness", "duration_ms"], outputCol="raw") \
         .transform(usable)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
@@ -172,8 +175,9 @@ def near_duplicate_groups(reviews: DataFrame, bands: int = 8, rows_per_band: int
         .transform(shingles.where(F.size("shingles") > 0))
     model = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=bands * rows_per_band,
                        seed=11).fit(tf)
-    sig = model.transform(tf).select(
-        "id", "shingles", F.transform("hashes", lambda v: vector_to_array(v)[0]).alias("h"))
+    sig = stage(model.transform(tf).select(
+        "id", "shingles", F.transform("hashes", lambda v: vector_to_array(v)[0]).alias("h")),
+        "review-signatures")
     bucketed = sig.select("id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice("h", b * rows_per_band + 1, rows_per_band))))

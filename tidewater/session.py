@@ -53,3 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder name under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/tidewater/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, label: str):
+    """Write ``df`` once to a new folder under the checkpoint root and read it back.
+
+    Later passes (model folds, iterations, several reports) then read the
+    stored columns instead of recomputing ``df``; the lineage is cut, so a lost
+    executor costs a re-read, not a recomputation.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
