@@ -58,12 +58,19 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
         return
     horizon = newest - lateness
     before = None if carried is None else carried - lateness
-    all_counts = read_committed(spark, f"{state_dir}/counts", COUNT_SCHEMA, _BATCH) \
-        .where(F.col("batch_id") <= batch_id)
     window_end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     newly_final = window_end <= F.lit(horizon)
+    counts_so_far = read_committed(spark, f"{state_dir}/counts", COUNT_SCHEMA, _BATCH)
     if before is not None:
         newly_final = newly_final & (window_end > F.lit(before))
+        # only batches whose latest row reaches the hour before ``before`` can
+        # hold rows of the hours that become final now
+        recent = [r.batch_id for r in progress.where(
+            (F.col("batch_id") < batch_id)
+            & (F.col("batch_max") >= F.lit(before - timedelta(hours=1)))).select("batch_id")
+            .collect()]
+        counts_so_far = counts_so_far.where(F.col("batch_id").isin(recent + [batch_id]))
+    all_counts = counts_so_far.where(F.col("batch_id") <= batch_id)
     final = (all_counts.where(newly_final).groupBy("window_start", "method")
              .agg(F.sum("changes").cast("long").alias("changes")))
     write_version(final, f"{state_dir}/final", {"batch_id": batch_id})

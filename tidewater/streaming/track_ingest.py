@@ -36,16 +36,24 @@ def block_table_stream(spark: SparkSession, folder: str, files_per_batch: int =
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
-def songs_from_files(files: DataFrame) -> DataFrame:
-    """``path, block_no`` and the nine song keys as text, one row per kept block."""
-    return parse_block_files(files.dropDuplicates(["path"]))\
-        .select("path", "block_no", *TRACK_KEYS)
+def songs_from_files(files: DataFrame, dedupe_paths: bool = True) -> DataFrame:
+    """``path, block_no`` and the nine song keys as text, one row per kept block.
+
+    With ``dedupe_paths`` the stream remembers every path it has seen (one
+    small state row per file, checkpointed with the query), so a re-delivered
+    file is skipped. Without it, each landed input part is still read exactly
+    once by the file source.
+    """
+    if dedupe_paths:
+        files = files.dropDuplicates(["path"])
+    return parse_block_files(files).select("path", "block_no", *TRACK_KEYS)
 
 
-def start_ingest(files: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def start_ingest(files: DataFrame, table_path: str, checkpoint: str,
+                 dedupe_paths: bool = True) -> StreamingQuery:
     """Start appending the songs of arriving files to the Parquet table at ``table_path``."""
-    return (songs_from_files(files).writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint).start(table_path))
+    return (songs_from_files(files, dedupe_paths).writeStream.format("parquet")
+            .outputMode("append").option("checkpointLocation", checkpoint).start(table_path))
 
 
 def ingested_songs(spark: SparkSession, table_path: str) -> DataFrame:
