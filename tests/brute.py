@@ -1,4 +1,4 @@
-"""Plain-Python restatements of the parsing rules, used as test references."""
+"""Plain-Python restatements of the parsing rules, used as expected results in tests."""
 
 from __future__ import annotations
 

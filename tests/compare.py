@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference rows, allowing for float rounding."""
+"""Comparing Spark results with expected rows, allowing for float rounding."""
 
 from __future__ import annotations
 

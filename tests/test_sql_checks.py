@@ -1,4 +1,4 @@
-"""Each report against its reference SQL, run by DuckDB over the same tables."""
+"""Each report against its check SQL, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -85,7 +85,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, fn, sql, tables, folder):
+def test_matches_check_sql(spark, fn, sql, tables, folder):
     from tests.conftest import data_root
     base = f"{data_root()}/{folder}"
     df = fn(spark, base)

@@ -158,7 +158,7 @@ def catalog_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
                        run_folder(spark, "catalog_refresh"))
 
 
-# Reference SQL (DuckDB dialect) over the raw ``fashion_products`` table ------
+# Check SQL (DuckDB dialect) over the raw ``fashion_products`` table ------
 
 CATALOG_TOP_PRICED_SQL = """
 SELECT user_id, product_id, product_name, brand, category, price, rating, color, size

@@ -247,7 +247,7 @@ def inventory_replay(spark: SparkSession, base_dir: str) -> DataFrame:
                       run_folder(spark, "inventory_replay"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables ----------------------------
+# Check SQL (DuckDB dialect) over the raw tables ----------------------------
 # The replay here folds each name's rates in log order starting from the price,
 # as a sequential reading of the log would.
 

@@ -189,7 +189,7 @@ def listings_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
                            f"{out}/reports")
 
 
-# Reference SQL (DuckDB dialect) over the raw ``listings`` table --------------
+# Check SQL (DuckDB dialect) over the raw ``listings`` table --------------
 # These statements restate each report directly from its definition; the tests
 # compare them with the DataFrame plans above.
 

@@ -70,7 +70,7 @@ def patients_multi_unit_stays(spark: SparkSession, base_dir: str) -> DataFrame:
     return multi_unit_stays(load_patients(spark, base_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw ``patients`` table ---------------
+# Check SQL (DuckDB dialect) over the raw ``patients`` table ---------------
 
 PATIENTS_AGE_BY_GENDER_SQL = r"""
 SELECT gender,

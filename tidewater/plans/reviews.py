@@ -226,7 +226,7 @@ def reviews_all_sources(spark: SparkSession, base_dir: str) -> DataFrame:
                                  load_raw_listings(spark, base_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables ----------------------------
+# Check SQL (DuckDB dialect) over the raw tables ----------------------------
 # Unlike the plans above, these build every (review, listing) pair explicitly.
 
 _PAIRS_SQL = CLEAN_LISTINGS_SQL + """,

@@ -82,7 +82,7 @@ def shop_reviews_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_job(load_shop_reviews(spark, base_dir), f"{out}/shop_reviews")
 
 
-# Reference SQL (DuckDB dialect) over the raw ``shop_reviews`` table -----------
+# Check SQL (DuckDB dialect) over the raw ``shop_reviews`` table -----------
 
 _PUBLISHED_SQL = """coalesce(try_strptime(published_at, '%Y-%m-%dT%H:%M:%SZ'),
          try_strptime(published_at, '%d.%m.%Y %H:%M'),

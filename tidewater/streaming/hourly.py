@@ -97,7 +97,7 @@ def final_hours(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_committed(spark, f"{state_dir}/final", COUNT_SCHEMA, _BATCH).drop("batch_id")
 
 
-# Reference SQL (DuckDB dialect): the same counts computed over the whole log at once.
+# Check SQL (DuckDB dialect): the same counts computed over the whole log at once.
 INVENTORY_CHANGES_HOURLY_SQL = """
 SELECT date_trunc('hour', logged_at) AS window_start, method, count(*) AS changes
 FROM (SELECT seq, logged_at, method,
