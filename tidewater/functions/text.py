@@ -80,8 +80,9 @@ def pairs_to_map(pairs: Column) -> Column:
 
 
 def name_key(c: Column | str) -> Column:
-    """A matching key that ignores case and surrounding white space."""
-    return F.lower(strip_text(_col(c)))
+    """A matching key that ignores case, surrounding white space and Unicode form."""
+    from tidewater.functions.unicode import nfc
+    return F.lower(strip_text(nfc(_col(c))))
 
 
 def parse_flag(c: Column | str) -> Column:

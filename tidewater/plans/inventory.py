@@ -92,7 +92,9 @@ def unknown_changes(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def name_variants(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Change names with no exact inventory match that match one ignoring case and spaces.
+    """Change names with no exact inventory match that match one loosely.
+
+    Loosely means ignoring case, surrounding white space and Unicode form.
 
     One row per (change name, inventory name) pair with the change name's log
     rows, to repair names that the replay would otherwise ignore.
@@ -398,6 +400,6 @@ WITH unknown AS (
   GROUP BY name),
 names AS (SELECT DISTINCT name AS inventory_name FROM inventory)
 SELECT u.name, n.inventory_name, u.changes FROM unknown u JOIN names n
-  ON lower(regexp_replace(u.name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
-   = lower(regexp_replace(n.inventory_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+  ON lower(regexp_replace(nfc_normalize(u.name), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+   = lower(regexp_replace(nfc_normalize(n.inventory_name), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
 """

@@ -96,7 +96,10 @@ def unmatched(reviews: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def name_variants(reviews: DataFrame, listings: DataFrame) -> DataFrame:
-    """Review names with no exact listing match that match one ignoring case and spaces."""
+    """Review names with no exact listing match that match one loosely.
+
+    Loosely means ignoring case, surrounding white space and Unicode form.
+    """
     names = listing_names(listings).select(F.col("name").alias("listing_name"))
     return (unmatched(reviews, listings).withColumn("_k", name_key("name"))
             .join(names.withColumn("_k", name_key("listing_name")), "_k")
@@ -292,6 +295,6 @@ REVIEWS_NAME_VARIANTS_SQL = _PAIRS_SQL + r"""
   GROUP BY name),
 names AS (SELECT DISTINCT name AS listing_name FROM clean)
 SELECT u.name, n.listing_name, u.reviews FROM unknown u JOIN names n
-  ON lower(regexp_replace(u.name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
-   = lower(regexp_replace(n.listing_name, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+  ON lower(regexp_replace(nfc_normalize(u.name), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
+   = lower(regexp_replace(nfc_normalize(n.listing_name), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
 """
