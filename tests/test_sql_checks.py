@@ -19,6 +19,12 @@ CASES = [
      ["listings", "listing_reviews"]),
     (inventory.inventory_name_variants, inventory.INVENTORY_NAME_VARIANTS_SQL,
      ["inventory", "inventory_changes"]),
+    (inventory.inventory_category_variants, inventory.INVENTORY_CATEGORY_VARIANTS_SQL,
+     ["inventory"]),
+    (catalog.catalog_category_variants, catalog.CATALOG_CATEGORY_VARIANTS_SQL,
+     ["fashion_products"]),
+    (shop_reviews.shop_reviews_currency_variants, shop_reviews.SHOP_REVIEWS_CURRENCY_VARIANTS_SQL,
+     ["shop_reviews"]),
     (reviews.reviews_top_rated, reviews.REVIEWS_TOP_RATED_SQL, ["listings", "listing_reviews"]),
     (reviews.reviews_convenient, reviews.REVIEWS_CONVENIENT_SQL,
      ["listings", "listing_reviews"]),

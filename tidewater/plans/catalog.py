@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.text import name_key
+from tidewater.operators.aggregates import loose_variants
 from tidewater.operators.cleaning import update_where
 from tidewater.operators.relational import top_k, top_k_per_group
 from tidewater.session import run_folder
@@ -124,6 +126,11 @@ def catalog_user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return user_activity(load_catalog(spark, base_dir))
 
 
+def catalog_category_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category spellings that differ only in case, spaces or Unicode form."""
+    return loose_variants(load_catalog(spark, base_dir), "category", name_key("category"))
+
+
 def price_rise_job(catalog: DataFrame, table_path: str) -> DataFrame:
     """Replace the catalog table with risen prices; return the changed prices."""
     replace_table(raise_prices(catalog), table_path)
@@ -210,3 +217,12 @@ CATALOG_USER_ACTIVITY_SQL = """
 SELECT user_id, count(*) AS products, count(DISTINCT brand) AS brands, avg(price) AS avg_price
 FROM fashion_products GROUP BY user_id
 """
+
+CATALOG_CATEGORY_VARIANTS_SQL = r"""
+WITH spellings AS (
+  SELECT category AS value, count(*) AS "rows",
+         lower(regexp_replace(nfc_normalize(category), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS key
+  FROM fashion_products WHERE category IS NOT NULL GROUP BY category)
+SELECT key, value, "rows", count(*) OVER (PARTITION BY key) AS spellings FROM spellings
+QUALIFY count(*) OVER (PARTITION BY key) > 1
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.numeric import parse_decimal
 from tidewater.functions.text import name_key, strip_text
 from tidewater.operators import replay as rp
-from tidewater.operators.aggregates import numeric_stats
+from tidewater.operators.aggregates import loose_variants, numeric_stats
 from tidewater.operators.ordered import running_aggregate
 from tidewater.operators.relational import top_k
 from tidewater.session import run_folder
@@ -205,6 +205,11 @@ def inventory_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return name_variants(load_changes(spark, base_dir), load_snapshot(spark, base_dir))
 
 
+def inventory_category_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category spellings that differ only in case, spaces or Unicode form."""
+    return loose_variants(load_snapshot(spark, base_dir), "category", name_key("category"))
+
+
 def inventory_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     return removed_names(load_changes(spark, base_dir), load_snapshot(spark, base_dir))
 
@@ -403,3 +408,12 @@ SELECT u.name, n.inventory_name, u.changes FROM unknown u JOIN names n
   ON lower(regexp_replace(nfc_normalize(u.name), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
    = lower(regexp_replace(nfc_normalize(n.inventory_name), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'))
 """
+
+INVENTORY_CATEGORY_VARIANTS_SQL = r"""
+WITH spellings AS (
+  SELECT category AS value, count(*) AS "rows",
+         lower(regexp_replace(nfc_normalize(category), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS key
+  FROM inventory WHERE category IS NOT NULL GROUP BY category)
+SELECT key, value, "rows", count(*) OVER (PARTITION BY key) AS spellings FROM spellings
+QUALIFY count(*) OVER (PARTITION BY key) > 1
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import parse_date_any
+from tidewater.functions.text import name_key
+from tidewater.operators.aggregates import loose_variants
 from tidewater.session import run_folder
 from tidewater.sources.tables import read_table, replace_table
 
@@ -72,6 +74,11 @@ def shop_reviews_sku_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
     return sku_ratings(load_shop_reviews(spark, base_dir))
 
 
+def shop_reviews_currency_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Currency spellings that differ only in case, spaces or Unicode form."""
+    return loose_variants(load_shop_reviews(spark, base_dir), "currency", name_key("currency"))
+
+
 def latest_job(reviews: DataFrame, table_path: str) -> DataFrame:
     """Write the table of reviews without re-scraped copies."""
     return replace_table(latest_scrapes(reviews), table_path)
@@ -116,3 +123,12 @@ FROM (SELECT *, row_number() OVER (
       FROM shop_reviews)
 WHERE rn = 1
 """
+
+SHOP_REVIEWS_CURRENCY_VARIANTS_SQL = r"""
+WITH spellings AS (
+  SELECT currency AS value, count(*) AS "rows",
+         lower(regexp_replace(nfc_normalize(currency), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')) AS key
+  FROM shop_reviews WHERE currency IS NOT NULL GROUP BY currency)
+SELECT key, value, "rows", count(*) OVER (PARTITION BY key) AS spellings FROM spellings
+QUALIFY count(*) OVER (PARTITION BY key) > 1
+"""
