@@ -114,3 +114,26 @@ def test_block_rules_on_a_small_file(spark):
         (1, {"a": "2", "b": "x::y", "p": ""}), (3, {"k": "v"})]
     typed = parse_block_files(files, keys=("a", "b", "missing")).collect()
     assert [(r.a, r.b, r.missing) for r in typed] == [("2", "x::y", None), (None, None, None)]
+
+
+def test_splittable_reader_matches_whole_file_parse(spark, scratch_dir):
+    import os
+    from tidewater.sources.blocks import read_block_text
+    base = _base("odd")
+    folder = f"{scratch_dir}/blocks"
+    os.makedirs(folder)
+    expected = []
+    for i, f in enumerate(brute.read_rows(f"{base}/track_files.parquet")):
+        name = f"{folder}/file{i:03d}.text"
+        with open(name, "wb") as fh:
+            fh.write(f["body"])
+        for number, rec in brute.parse_blocks(f["body"]):
+            expected.append((f"file{i:03d}.text", number, sorted(rec.items())))
+    # small splits so that files are cut into several tasks
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        rows = blocks_as_maps(read_block_text(spark, folder)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = [(r.path.rsplit("/", 1)[1], r.block_no, sorted(r.fields.items())) for r in rows]
+    assert sorted(got) == sorted(expected)

@@ -13,7 +13,7 @@ the whole parse runs inside generated code on the executors, one file per row:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import (
@@ -23,6 +23,7 @@ from tidewater.functions.text import (
     last_value_of,
     pairs_to_map,
 )
+from tidewater.session import stage
 
 BLOCK_SEPARATOR = "====="
 
@@ -43,6 +44,38 @@ def read_block_files(spark: SparkSession, path: str, glob: str | None = None) ->
     return reader.load(path).select("path", F.col("content").alias("body"))
 
 
+def read_block_text(spark: SparkSession, path: str, lenient: bool = True) -> DataFrame:
+    """Split block files into pieces at ``=====`` with a splittable reader.
+
+    For files too large to hold as one value: the text source cuts each file
+    at the separator and Hadoop splits large files across tasks, finishing a
+    piece that crosses a split boundary in the split where it starts. The
+    piece number inside each file is rebuilt without one task per file: pieces
+    are counted per split, a prefix sum over the (few) splits of each file gives
+    each split's first number, and a window inside each split numbers the rest.
+
+    Returns ``path, block_no, pairs`` like ``explode_blocks``.
+    """
+    decode = decode_utf8_lenient if lenient else decode_utf8_strict
+    pieces = (spark.read.option("lineSep", BLOCK_SEPARATOR).text(path)
+              .select(F.col("_metadata.file_path").alias("path"),
+                      F.col("_metadata.file_block_start").alias("split"),
+                      F.monotonically_increasing_id().alias("pos"),
+                      decode(F.col("value").cast("binary")).alias("piece")))
+    pieces = stage(pieces, "block-pieces")
+    per_split = pieces.groupBy("path", "split").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("path").orderBy("split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = per_split.select("path", "split",
+                               F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    inside = Window.partitionBy("path", "split").orderBy("pos")
+    numbered = (pieces.join(offsets, ["path", "split"])
+                .withColumn("block_no", (F.col("offset") + F.row_number().over(inside))
+                            .cast("long")))
+    return (numbered.select("path", "block_no", key_value_pairs(F.col("piece")).alias("pairs"))
+            .where(F.size("pairs") > 0))
+
+
 def explode_blocks(files: DataFrame, path_col: str = "path", body_col: str = "body",
                    lenient: bool = True) -> DataFrame:
     """One row per kept block: ``path, block_no, pairs``.
