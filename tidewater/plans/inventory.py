@@ -390,7 +390,8 @@ FROM typed WHERE name IS NOT NULL AND op = 'price_percent' AND rate IS NOT NULL
 """
 
 INVENTORY_CHANGES_LATE_ROWS_SQL = """
-SELECT seq, logged_at, (epoch_us(prior_max) - epoch_us(logged_at)) / 1e6 AS lateness_seconds
+SELECT seq, timezone('UTC', logged_at) AS logged_at,
+       (epoch_us(prior_max) - epoch_us(logged_at)) / 1e6 AS lateness_seconds
 FROM (SELECT seq, logged_at,
              max(logged_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                AS prior_max

@@ -99,7 +99,8 @@ def final_hours(spark: SparkSession, state_dir: str) -> DataFrame:
 
 # Check SQL (DuckDB dialect): the same counts computed over the whole log at once.
 INVENTORY_CHANGES_HOURLY_SQL = """
-SELECT date_trunc('hour', logged_at) AS window_start, method, count(*) AS changes
+SELECT date_trunc('hour', timezone('UTC', logged_at)) AS window_start, method,
+       count(*) AS changes
 FROM (SELECT seq, logged_at, method,
              max(logged_at) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                AS prior_max
