@@ -22,3 +22,12 @@ def parse_timestamp_any(c: Column | str, formats=PUBLISHED_FORMATS) -> Column:
 def parse_date_any(c: Column | str, formats=PUBLISHED_FORMATS) -> Column:
     """Calendar date of ``parse_timestamp_any`` (UTC session time zone)."""
     return F.to_date(parse_timestamp_any(c, formats))
+
+
+_HOUR_MICROS = 3_600_000_000
+
+
+def utc_hour_start(c: Column | str) -> Column:
+    """Start of the whole UTC hour holding a timestamp, whatever the session time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / _HOUR_MICROS) * _HOUR_MICROS)

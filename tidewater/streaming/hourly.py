@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewater.functions.dates import utc_hour_start
 from tidewater.operators.ordered import running_aggregate
 from tidewater.sources.committed import read_committed, write_version
 
@@ -47,7 +48,7 @@ def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
         prior = prior.withColumn("prior_max", F.greatest("prior_max", F.lit(carried)))
     kept = prior.where(F.col("prior_max").isNull()
                        | (F.col("logged_at") >= F.col("prior_max") - late_by))
-    counts = (kept.groupBy(F.date_trunc("hour", "logged_at").alias("window_start"), "method")
+    counts = (kept.groupBy(utc_hour_start("logged_at").alias("window_start"), "method")
               .agg(F.count(F.lit(1)).alias("changes")))
     write_version(counts, f"{state_dir}/counts", {"batch_id": batch_id})
     batch_max = timed.agg(F.max("logged_at")).first()[0]
