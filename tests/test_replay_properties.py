@@ -129,3 +129,19 @@ def test_late_rows_with_small_chunks(spark):
     chunked = running_aggregate(df.where(F.col("logged_at").isNotNull()), "seq", "logged_at",
                                 "max", "m", inclusive=False, chunk_span=2)
     assert {r.seq: r.m for r in chunked.collect()}[5] == t0 + dt.timedelta(hours=3)
+
+
+def test_custom_method_mapping(spark):
+    import pytest as _pytest
+    methods = {**rp.DEFAULT_METHODS, "quantity_add": rp.Change("add", "quantity"),
+               "recolour": rp.Change("set", "category", parse="text")}
+    snap = spark.createDataFrame([("a", 10.0, 5, "tools", "X", True, 1)], SNAP_SCHEMA)
+    log = spark.createDataFrame(
+        [(1, "a", "quantity_add", "7"), (2, "a", "quantity_sub", "-2"),
+         (3, "a", "recolour", " garden "), (4, "a", "price_abs", "3")], LOG_SCHEMA)
+    row = rp.replay(snap, log, methods=methods).first()
+    assert (row.quantity, row.category, row.update_count) == (10, "garden", 3)
+    default = rp.replay(snap, log).first()
+    assert (default.quantity, default.category, default.update_count) == (3, "tools", 1)
+    with _pytest.raises(ValueError, match="order would matter"):
+        rp.check_methods({"a": rp.Change("add", "price"), "b": rp.Change("scale", "price")})
