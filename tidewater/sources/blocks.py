@@ -24,6 +24,7 @@ from tidewater.functions.text import (
     pairs_to_map,
 )
 from tidewater.session import stage
+from tidewater.sources.files import check_visible
 
 BLOCK_SEPARATOR = "====="
 
@@ -35,9 +36,10 @@ TRACK_KEYS = ("artist", "song", "duration_ms", "year", "tempo", "genre",
 def read_block_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Read a folder of block files as ``(path, body)`` rows, one per file.
 
-    File names starting with ``_`` or ``.`` are ordinary data here: the reader
-    lists them explicitly instead of relying on the default hidden-file filter.
+    Spark's listing skips names starting with ``_`` or ``.`` inside the folder;
+    a ``path`` that itself has such a name is refused with an error.
     """
+    check_visible(path)
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -56,6 +58,7 @@ def read_block_text(spark: SparkSession, path: str, lenient: bool = True) -> Dat
 
     Returns ``path, block_no, pairs`` like ``explode_blocks``.
     """
+    check_visible(path)
     decode = decode_utf8_lenient if lenient else decode_utf8_strict
     pieces = (spark.read.option("lineSep", BLOCK_SEPARATOR).text(path)
               .select(F.col("_metadata.file_path").alias("path"),

@@ -9,6 +9,19 @@ from pyspark.sql import types as T
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "n/a", "#N/A")
 
 
+def check_visible(path: str) -> str:
+    """Refuse paths whose last name starts with ``_`` or ``.``.
+
+    Spark's file listing treats such names as hidden and would return an empty
+    table without any error; failing loudly is better than a silent empty read.
+    """
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if name.startswith(("_", ".")):
+        raise ValueError(f"{path!r}: Spark skips file names starting with '_' or '.'; "
+                         "rename the file or link it under a plain name")
+    return path
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ";",
                    schema: T.StructType | str | None = None,
                    multiline: bool = False, keep_empty_text: bool = True) -> DataFrame:
@@ -21,6 +34,7 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";",
     and an unquoted empty field as NULL, which is how ``write_csv`` tells them
     apart.
     """
+    check_visible(path)
     reader = (spark.read.option("header", "true").option("sep", sep)
               .option("quote", '"').option("escape", '"')
               .option("multiLine", str(multiline).lower())
@@ -38,6 +52,7 @@ def read_json_records(spark: SparkSession, path: str,
 
     Pass a schema to keep a fixed column order and skip inference.
     """
+    check_visible(path)
     reader = spark.read.option("multiLine", "true")
     if schema is not None:
         reader = reader.schema(schema)

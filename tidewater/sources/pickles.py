@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidewater.sources.files import check_visible
+
 # Tasks run this module's functions; ship their code with the task so executors
 # need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -137,6 +139,7 @@ def read_pickle_files(spark: SparkSession, folder: str, glob: str = "*.pkl") ->
 
     ``dump_id`` is a 64-bit hash of the path, stable across reruns.
     """
+    check_visible(folder)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(folder))
     return files.select(F.xxhash64("path").alias("dump_id"), "path",
