@@ -37,7 +37,20 @@ _BATCH = ("batch_id",)
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str,
                   lateness: timedelta) -> None:
-    """Count one micro-batch of change rows (idempotent per ``batch_id``)."""
+    """Count one micro-batch of change rows (idempotent per ``batch_id``).
+
+    The batch is read several times (running maximum, counts, latest time), so
+    it is persisted for the duration of the call.
+    """
+    batch = batch.persist()
+    try:
+        _count_batch(batch, batch_id, state_dir, lateness)
+    finally:
+        batch.unpersist()
+
+
+def _count_batch(batch: DataFrame, batch_id: int, state_dir: str,
+                 lateness: timedelta) -> None:
     spark = batch.sparkSession
     late_by = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
     progress = read_committed(spark, f"{state_dir}/progress", PROGRESS_SCHEMA, _BATCH)
