@@ -145,3 +145,28 @@ def test_custom_method_mapping(spark):
     assert (default.quantity, default.category, default.update_count) == (3, "tools", 1)
     with _pytest.raises(ValueError, match="order would matter"):
         rp.check_methods({"a": rp.Change("add", "price"), "b": rp.Change("scale", "price")})
+
+
+def test_as_of_extremes(spark, sf0001):
+    from tidewater.plans import inventory
+    snapshot = inventory.load_snapshot(spark, sf0001)
+    changes = inventory.load_changes(spark, sf0001)
+    lo, hi = changes.agg(F.min("seq"), F.max("seq")).first()
+    full = [tuple(r) for r in rp.replay(snapshot, changes).collect()]
+    assert_same_rows([tuple(r) for r in inventory.as_of(snapshot, changes, hi + 10).collect()],
+                     full)
+    before = [tuple(r) for r in inventory.as_of(snapshot, changes, lo - 1).collect()]
+    assert_same_rows(before, [tuple(r) + (0,) for r in snapshot.collect()])
+
+
+def test_price_rise_rerun_does_not_compound(spark, sf0001, scratch_dir):
+    from tidewater.plans import catalog
+    from tidewater.sources.tables import read_current
+    loaded = catalog.load_catalog(spark, sf0001)
+    catalog.price_rise_job(loaded, f"{scratch_dir}/catalog")
+    changed = catalog.price_rise_job(loaded, f"{scratch_dir}/catalog")
+    table = read_current(spark, f"{scratch_dir}/catalog", catalog.raise_prices(loaded).schema)
+    assert table.count() == loaded.count()
+    risen = {r.product_id: r.price for r in table.collect()}
+    for r in changed.collect():
+        assert math.isclose(risen[r.product_id], r.old_price * 1.1)
