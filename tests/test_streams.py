@@ -115,3 +115,22 @@ def test_block_ingest_appends_each_file_once(spark, scratch_dir):
                  for r in track_ingest.ingested_songs(spark, f"{run}/songs").collect())
     assert got == [("f1", 1, "A", "S1", None), ("f1", 2, "B", None, None),
                    ("f2", 1, None, "S2", "2011")]
+
+
+def test_block_files_landing_in_a_folder(spark, scratch_dir):
+    import os
+    run = f"{scratch_dir}/files"
+    os.makedirs(f"{run}/landing")
+    # made-up block files landing one after another
+    with open(f"{run}/landing/a.text", "wb") as fh:
+        fh.write(b"artist::A\r\nsong::One\r\n=====\r\nartist::B\r\nsong::Two\r\n")
+    _run(track_ingest.start_ingest(track_ingest.block_file_stream(spark, f"{run}/landing"),
+                                   f"{run}/songs", f"{run}/ck"))
+    with open(f"{run}/landing/b.text", "wb") as fh:
+        fh.write(b"artist::C\nsong::Three\n")
+    _run(track_ingest.start_ingest(track_ingest.block_file_stream(spark, f"{run}/landing"),
+                                   f"{run}/songs", f"{run}/ck"))
+    got = sorted((r.path.rsplit("/", 1)[1], r.block_no, r.artist, r.song)
+                 for r in track_ingest.ingested_songs(spark, f"{run}/songs").collect())
+    assert got == [("a.text", 1, "A", "One"), ("a.text", 2, "B", "Two"),
+                   ("b.text", 1, "C", "Three")]

@@ -19,6 +19,13 @@ from tidewater.sources.blocks import TRACK_KEYS, parse_block_files
 BLOCK_FILE_SCHEMA = T.StructType([T.StructField("path", T.StringType()),
                                   T.StructField("body", T.BinaryType())])
 
+# The fixed schema of Spark's binary file source.
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True)])
+
 
 def block_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 100) -> DataFrame:
     """Raw block files landing in ``folder`` as ``(path, body)`` rows.
@@ -26,7 +33,8 @@ def block_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1
     Spark's file listing skips names starting with ``_`` or ``.``; land files
     under plain names.
     """
-    return (spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch)
             .load(folder).select("path", F.col("content").alias("body")))
 
 
