@@ -48,3 +48,38 @@ def test_hidden_file_names_fail_loudly(spark, scratch_dir):
         read_json_records(spark, f"{scratch_dir}/_product_data.json")
     with pytest.raises(ValueError, match="skips file names"):
         read_delimited(spark, f"{scratch_dir}/_part_1.csv")
+
+
+def test_block_files_from_a_folder(spark, scratch_dir):
+    import os
+    from tidewater.sources.blocks import parse_block_files, read_block_files
+    os.makedirs(f"{scratch_dir}/blocks/sub")
+    # made-up block files, one in a subfolder
+    _write(f"{scratch_dir}/blocks/a.text", b"artist::A\r\n=====\r\nartist::B\r\n")
+    _write(f"{scratch_dir}/blocks/sub/b.text", b"song::S\n")
+    rows = parse_block_files(read_block_files(spark, f"{scratch_dir}/blocks"),
+                             keys=("artist", "song")).collect()
+    got = sorted((r.path.rsplit("/", 1)[1], r.block_no, r.artist, r.song) for r in rows)
+    assert got == [("a.text", 1, "A", None), ("a.text", 2, "B", None), ("b.text", 1, None, "S")]
+
+
+def test_document_sinks(spark, scratch_dir):
+    df = spark.createDataFrame([("b", 2, None), ("a", 5, 1.5), ("c", 2, 0.5)],
+                               "k string, n long, x double")
+    array_doc = sinks.json_array_document(df, [sinks.desc_key("n"), sinks.asc_key("k")])
+    assert json.loads(array_doc.first().json) == [
+        {"k": "a", "n": 5, "x": 1.5}, {"k": "b", "n": 2, "x": None},
+        {"k": "c", "n": 2, "x": 0.5}]
+    map_doc = sinks.json_map_document(df, "k", "n", [sinks.desc_key("n"), sinks.asc_key("k")])
+    assert list(json.loads(map_doc.first().json).items()) == [("a", 5), ("b", 2), ("c", 2)]
+    table_doc = json.loads(sinks.json_table_document(df, ["k"], [sinks.asc_key("k")])
+                           .first().json)
+    assert table_doc["schema"]["primaryKey"] == ["k"]
+    assert [f["name"] for f in table_doc["schema"]["fields"]] == ["k", "n", "x"]
+    assert [r["k"] for r in table_doc["data"]] == ["a", "b", "c"]
+    objects = [json.loads(r.json) for r in sinks.json_object_document(df).collect()]
+    assert {"k": "b", "n": 2, "x": None} in objects
+    sinks.write_document(array_doc, f"{scratch_dir}/doc")
+    assert json.loads(spark.read.text(f"{scratch_dir}/doc").first().value)[0]["k"] == "a"
+    with pytest.raises(Exception):
+        sinks.write_document(array_doc, f"{scratch_dir}/doc")  # never replaced
