@@ -149,13 +149,18 @@ def refresh_job(catalog: DataFrame, patients: DataFrame, shop_reviews: DataFrame
     from tidewater.plans.shop_reviews import high_rated
 
     reports = f"{out_dir}/reports"
-    sinks.write_json_lines(top_priced(catalog), f"{reports}/top_priced")
-    sinks.write_json_lines(category_counts(catalog), f"{reports}/category_counts")
-    sinks.write_json_lines(price_stats(catalog), f"{reports}/price_stats")
+    sinks.write_all([
+        lambda: sinks.write_json_lines(top_priced(catalog), f"{reports}/top_priced"),
+        lambda: sinks.write_json_lines(category_counts(catalog), f"{reports}/category_counts"),
+        lambda: sinks.write_json_lines(price_stats(catalog), f"{reports}/price_stats"),
+    ])
     risen = replace_table(raise_prices(catalog), f"{out_dir}/catalog")
-    sinks.write_json_lines(priced_and_rated(risen), f"{reports}/priced_and_rated")
-    sinks.write_json_lines(age_by_gender(patients), f"{reports}/age_by_gender")
-    sinks.write_json_lines(high_rated(shop_reviews), f"{reports}/shop_reviews_high_rated")
+    sinks.write_all([
+        lambda: sinks.write_json_lines(priced_and_rated(risen), f"{reports}/priced_and_rated"),
+        lambda: sinks.write_json_lines(age_by_gender(patients), f"{reports}/age_by_gender"),
+        lambda: sinks.write_json_lines(high_rated(shop_reviews),
+                                       f"{reports}/shop_reviews_high_rated"),
+    ])
     return risen
 
 

@@ -31,8 +31,13 @@ def replayed(spark: SparkSession, base_dir: str) -> DataFrame:
 # Reports over the replayed inventory ---------------------------------------
 
 def most_updated(inv: DataFrame, k: int = 10) -> DataFrame:
-    return top_k(inv, [("update_count", "desc"), ("name", "asc")], k) \
-        .select("name", "update_count")
+    """The ``k`` rows with the most applied changes (name and count only).
+
+    Projecting before ranking lets the optimizer skip every replayed column
+    the report does not show.
+    """
+    return top_k(inv.select("name", "update_count"),
+                 [("update_count", "desc"), ("name", "asc")], k)
 
 
 def category_stats(inv: DataFrame, column: str) -> DataFrame:
@@ -237,15 +242,21 @@ def inventory_as_of(spark: SparkSession, base_dir: str, upto_seq=None) -> DataFr
 
 def replay_job(snapshot: DataFrame, changes: DataFrame, out_dir: str) -> DataFrame:
     """The inventory job: quarantine bad parameters, persist the replay, write four reports."""
-    sinks.write_json_lines(rp.bad_params(changes), f"{out_dir}/quarantine")
     table = replace_table(rp.replay(snapshot, changes), f"{out_dir}/inventory")
-    sinks.write_json_lines(most_updated(table), f"{out_dir}/reports/most_updated")
-    for column in ("price", "quantity"):
-        sinks.write_document(
+
+    def stats(column):
+        return lambda: sinks.write_document(
             sinks.json_table_document(category_stats(table, column), ["category"],
                                       [sinks.asc_key("category")]),
             f"{out_dir}/reports/{column}_stats")
-    sinks.write_json_lines(costly_stocked(table), f"{out_dir}/reports/costly_stocked")
+
+    sinks.write_all([
+        lambda: sinks.write_json_lines(rp.bad_params(changes), f"{out_dir}/quarantine"),
+        lambda: sinks.write_json_lines(most_updated(table), f"{out_dir}/reports/most_updated"),
+        stats("price"), stats("quantity"),
+        lambda: sinks.write_json_lines(costly_stocked(table),
+                                       f"{out_dir}/reports/costly_stocked"),
+    ])
     return table
 
 

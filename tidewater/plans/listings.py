@@ -165,20 +165,22 @@ def ingest_listings(raw: DataFrame, table_path: str, report_dir: str) -> DataFra
     so the raw rows are scanned and cleaned a single time.
     """
     table = replace_table(clean_listings(raw), table_path)
-    sinks.write_document(
-        sinks.json_array_document(top_viewed(table),
-                                  [sinks.desc_key("views"), sinks.asc_key("id")]),
-        f"{report_dir}/top_viewed")
-    sinks.write_document(sinks.json_object_document(price_stats(table)),
-                         f"{report_dir}/price_stats")
-    sinks.write_document(
-        sinks.json_array_document(city_frequency(table),
-                                  [sinks.desc_key("frequency"), sinks.asc_key("city")]),
-        f"{report_dir}/city_frequency")
-    sinks.write_document(
-        sinks.json_array_document(top_priced(table),
-                                  [sinks.desc_key("prob_price"), sinks.asc_key("id")]),
-        f"{report_dir}/top_priced")
+    sinks.write_all([
+        lambda: sinks.write_document(
+            sinks.json_array_document(top_viewed(table),
+                                      [sinks.desc_key("views"), sinks.asc_key("id")]),
+            f"{report_dir}/top_viewed"),
+        lambda: sinks.write_document(sinks.json_object_document(price_stats(table)),
+                                     f"{report_dir}/price_stats"),
+        lambda: sinks.write_document(
+            sinks.json_array_document(city_frequency(table),
+                                      [sinks.desc_key("frequency"), sinks.asc_key("city")]),
+            f"{report_dir}/city_frequency"),
+        lambda: sinks.write_document(
+            sinks.json_array_document(top_priced(table),
+                                      [sinks.desc_key("prob_price"), sinks.asc_key("id")]),
+            f"{report_dir}/top_priced"),
+    ])
     return table
 
 

@@ -197,14 +197,16 @@ def merge_job(tracks_csv: DataFrame, track_files: DataFrame, table_path: str,
               report_dir: str) -> DataFrame:
     """The tracks job: persist the merged table, then write the four reports from it."""
     table = replace_table(merge_tracks(tracks_csv, track_files), table_path)
-    sinks.write_json_lines(shortest(table), f"{report_dir}/shortest")
-    sinks.write_document(sinks.json_object_document(duration_stats(table)),
-                         f"{report_dir}/duration_stats")
-    sinks.write_document(
-        sinks.json_map_document(genre_frequency(table), "genre", "count",
-                                [sinks.desc_key("count"), sinks.asc_key("genre")]),
-        f"{report_dir}/genre_frequency")
-    sinks.write_json_lines(recent_slowest(table), f"{report_dir}/recent_slowest")
+    sinks.write_all([
+        lambda: sinks.write_json_lines(shortest(table), f"{report_dir}/shortest"),
+        lambda: sinks.write_document(sinks.json_object_document(duration_stats(table)),
+                                     f"{report_dir}/duration_stats"),
+        lambda: sinks.write_document(
+            sinks.json_map_document(genre_frequency(table), "genre", "count",
+                                    [sinks.desc_key("count"), sinks.asc_key("genre")]),
+            f"{report_dir}/genre_frequency"),
+        lambda: sinks.write_json_lines(recent_slowest(table), f"{report_dir}/recent_slowest"),
+    ])
     return table
 
 

@@ -113,3 +113,20 @@ def json_bundle_parts(parts: dict[str, tuple[DataFrame, list[Column] | None]]) -
     for doc in docs[1:]:
         joined = joined.join(doc, "_one")
     return joined.drop("_one")
+
+
+def write_all(writes: list) -> None:
+    """Run independent report writes as concurrent Spark jobs.
+
+    Each write is a callable that starts its own job. Small report jobs leave
+    most executors idle when run one after another; submitted from several
+    threads they share the cluster. The first error is raised once all have
+    finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+        futures = [pool.submit(w) for w in writes]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
