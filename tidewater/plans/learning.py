@@ -60,7 +60,7 @@ def mortality_features(patients: DataFrame) -> DataFrame:
 def mortality_scores(patients: DataFrame, folds: int = 5) -> DataFrame:
     def stages():
         return tabular_stages(ADMISSION_CATEGORICAL, ADMISSION_NUMERIC) + [
-            LogisticRegression(labelCol="label", maxIter=100, regParam=0.05,
+            LogisticRegression(labelCol="label", maxIter=30, regParam=0.05,
                                elasticNetParam=0.0, standardization=True)]
     return out_of_fold(mortality_features(patients), ["patientunitstayid"], "label", stages,
                        folds)
@@ -94,7 +94,7 @@ def explicit_scores(track_files: DataFrame, folds: int = 5) -> DataFrame:
         return base + [
             HashingTF(inputCol="tags", outputCol="tag_vec", numFeatures=1 << 10, binary=True),
             VectorAssembler(inputCols=["tabular", "tag_vec"], outputCol="features"),
-            LogisticRegression(labelCol="label", maxIter=100, regParam=0.01)]
+            LogisticRegression(labelCol="label", maxIter=30, regParam=0.01)]
     return out_of_fold(explicit_features(track_files), ["path", "block_no"], "label", stages,
                        folds)
 
@@ -118,7 +118,7 @@ def rating_scores(reviews: DataFrame, folds: int = 5) -> DataFrame:
                 HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
                 IDF(inputCol="tf", outputCol="features", minDocFreq=2),
                 LinearRegression(labelCol="rating", regParam=1.0, elasticNetParam=0.0,
-                                 maxIter=50, solver="l-bfgs")]
+                                 maxIter=30, solver="l-bfgs")]
     scored = out_of_fold(rated, ["id"], "rating", stages, folds, prediction="prediction")
     return scored.select("id", "rating", F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0))
                          .alias("predicted_rating"))
