@@ -56,6 +56,9 @@ def test_hourly_counts_do_not_depend_on_batches(spark, scratch_dir):
     assert a == b
     total = sum(r[2] for r in a)
     assert total == 120 - 1 - 1          # one NULL time, one row too late
+    log = spark.createDataFrame(_log_rows(), replay_stream.CHANGE_SCHEMA)
+    batch = sorted(map(tuple, hourly.hourly_counts_batch(log).collect()), key=str)
+    assert batch == a
 
 
 def test_final_hours_never_change_and_restart_adds_nothing(spark, scratch_dir):

@@ -90,6 +90,18 @@ def _count_batch(batch: DataFrame, batch_id: int, state_dir: str,
     write_version(final, f"{state_dir}/final", {"batch_id": batch_id})
 
 
+def hourly_counts_batch(changes: DataFrame,
+                        lateness: timedelta = timedelta(hours=7)) -> DataFrame:
+    """The same counts over a whole log at once (for backfills and checks)."""
+    late_by = F.expr(f"INTERVAL {int(lateness.total_seconds())} SECONDS")
+    timed = changes.where(F.col("logged_at").isNotNull()).select("seq", "logged_at", "method")
+    prior = running_aggregate(timed, "seq", "logged_at", "max", "prior_max", inclusive=False)
+    kept = prior.where(F.col("prior_max").isNull()
+                       | (F.col("logged_at") >= F.col("prior_max") - late_by))
+    return (kept.groupBy(utc_hour_start("logged_at").alias("window_start"), "method")
+            .agg(F.count(F.lit(1)).alias("changes")))
+
+
 def start_hourly_counts(changes: DataFrame, state_dir: str, checkpoint: str,
                         lateness: timedelta = timedelta(hours=7)) -> StreamingQuery:
     """Start counting a change stream per hour of ``logged_at`` and method."""
