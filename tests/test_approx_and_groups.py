@@ -133,3 +133,17 @@ def test_distinct_names_within_five_percent(spark, folder):
     for r in got:
         assert r.changes == counts[r.method]
         assert abs(r.names - len(exact[r.method])) <= 0.05 * len(exact[r.method])
+
+
+def test_long_chain_collapses_to_one_group(spark):
+    # made-up listings forming one long chain: i and i+1 share a name or an address
+    rows = []
+    for i in range(1, 81):
+        name = f"n{i // 2}" if i % 2 == 0 else f"n{(i - 1) // 2}"
+        street = f"s{(i + 1) // 2}"
+        rows.append((i, name, street, "C"))
+    raw = spark.createDataFrame(rows, "id long, name string, street string, city string")
+    expected = _union_find_groups([dict(zip(["id", "name", "street", "city"], r)) for r in rows])
+    got = {r.id: r.group_id for r in listings.duplicate_groups(raw).collect()}
+    assert got == expected
+    assert set(got.values()) == {1}

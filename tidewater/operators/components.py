@@ -8,9 +8,9 @@ into pairs (quadratic in a hot key), labels propagate through the keys:
     node label = min of its own label and the labels of its keys
 
 Each round is two aggregations with partial reduction, so a key shared by a
-third of all nodes never lands whole in one task. Rounds repeat until no label
-changes; the number of rounds grows with the diameter of the link graph, not
-with its size. Labels are written to the shared checkpoint folder every
+third of all nodes never lands whole in one task, followed by one pointer
+jump (a node also takes its label's label), which shortens long chains
+geometrically. Rounds repeat until no label changes. Labels are written to the shared checkpoint folder every
 round, which cuts the lineage and survives executor loss.
 """
 
@@ -38,12 +38,17 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
                       .agg(F.min("label").alias("key_label")))
         reached = (members.join(key_labels, "key").groupBy("node")
                    .agg(F.min("key_label").alias("reached")))
-        updated = stage(labels.join(reached, "node", "left")
-                        .select("node",
-                                F.least("label", F.coalesce("reached", "label")).alias("label"),
-                                (F.coalesce("reached", "label") < F.col("label"))
-                                .alias("changed")),
-                        "component-labels")
+        spread = labels.join(reached, "node", "left").select(
+            "node", F.col("label").alias("before"),
+            F.least("label", F.coalesce("reached", "label")).alias("label"))
+        # pointer jumping: also take the label of one's label, which shortens
+        # long chains geometrically instead of one hop per round
+        parents = spread.select(F.col("node").alias("parent"), F.col("label").alias("grand"))
+        jumped = (spread.join(parents, spread["label"] == parents["parent"], "left")
+                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label"),
+                          (F.least("label", F.coalesce("grand", "label")) < F.col("before"))
+                          .alias("changed")))
+        updated = stage(jumped, "component-labels")
         changed = updated.where("changed").count()
         labels = updated.drop("changed")
         if changed == 0:
