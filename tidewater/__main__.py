@@ -67,6 +67,7 @@ def _reports():
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the job or report it names."""
     parser = argparse.ArgumentParser(prog="tidewater")
     parser.add_argument("kind", choices=["job", "report"])
     parser.add_argument("name")

@@ -8,10 +8,11 @@ into pairs (quadratic in a hot key), labels propagate through the keys:
     node label = min of its own label and the labels of its keys
 
 Each round is two aggregations with partial reduction, so a key shared by a
-third of all nodes never lands whole in one task, followed by one pointer
-jump (a node also takes its label's label), which shortens long chains
-geometrically. Rounds repeat until no label changes. Labels are written to the shared checkpoint folder every
-round, which cuts the lineage and survives executor loss.
+third of all nodes never lands whole in one task, followed by one pointer jump
+(a node also takes its label's label), which shortens long chains
+geometrically. Rounds repeat until no label changes. Labels are written to the
+shared checkpoint folder every round, which cuts the lineage and survives
+executor loss.
 """
 
 from __future__ import annotations

@@ -22,6 +22,7 @@ from tidewater.session import stage
 
 
 def fold_of(id_cols: list[str], folds: int):
+    """Fold number of each row, a stable hash of its id (the same after any rerun)."""
     return F.pmod(F.xxhash64(*id_cols), F.lit(folds)).cast("int")
 
 
@@ -55,6 +56,7 @@ def category_text(c) -> "F.Column":
 
 
 def add_missing_flags(df: DataFrame, numeric: list[str]) -> DataFrame:
+    """Cast the numeric columns to double and add a 0/1 flag column for each missing value."""
     return df.withColumns({f"{c}__missing": F.col(c).isNull().cast("double") for c in numeric}
                           | {c: F.col(c).cast("double") for c in numeric})
 

@@ -12,10 +12,10 @@ methods stand in the log:
 The mapping from method to column and kind is an argument (``methods``),
 defaulting to the four methods above. So the replay is one aggregation of the
 log per name (sums, products, a max-by-seq and counts, all computed partially
-before the shuffle, so a name with a third of the log costs one partial row
-per task) followed by one join to the rows. Rows sharing a name receive the same changes and stay separate.
-Unknown methods, NULL names or methods, and parameters that do not parse
-change nothing and are not counted.
+before the shuffle, so a name with a third of the log costs one partial row per
+task) followed by one join to the rows. Rows sharing a name receive the same
+changes and stay separate. Unknown methods, NULL names or methods, and
+parameters that do not parse change nothing and are not counted.
 """
 
 from __future__ import annotations

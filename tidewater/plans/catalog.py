@@ -49,15 +49,18 @@ def price_changes(catalog: DataFrame) -> DataFrame:
 
 
 def top_priced(catalog: DataFrame, min_price: float = 50, k: int = 10) -> DataFrame:
+    """The ``k`` most expensive products priced above ``min_price``, ties by product id."""
     return top_k(catalog.where(F.col("price") > min_price),
                  [("price", "desc"), ("product_id", "asc")], k)
 
 
 def category_counts(catalog: DataFrame) -> DataFrame:
+    """Products per category text as stored (NULL is its own group)."""
     return catalog.groupBy("category").agg(F.count(F.lit(1)).alias("count"))
 
 
 def price_stats(catalog: DataFrame) -> DataFrame:
+    """Per category: total, minimum, maximum and mean price as loaded."""
     p = F.col("price")
     return catalog.groupBy("category").agg(
         F.sum(p).cast("long").alias("total_price"), F.min(p).alias("min_price"),
@@ -65,16 +68,19 @@ def price_stats(catalog: DataFrame) -> DataFrame:
 
 
 def priced_and_rated(risen: DataFrame, min_price: float = 30, min_rating: float = 3) -> DataFrame:
+    """Products (after the rise) priced above ``min_price`` and rated above ``min_rating``."""
     return risen.where((F.col("price") > min_price) & (F.col("rating") > min_rating))
 
 
 def brand_stats(catalog: DataFrame) -> DataFrame:
+    """Per brand: products, mean price and mean of the non-NULL ratings."""
     return catalog.groupBy("brand").agg(
         F.count(F.lit(1)).alias("products"), F.avg("price").alias("avg_price"),
         F.avg("rating").alias("avg_rating"))
 
 
 def top_rated_per_category(catalog: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` best-rated products of each category (rated rows only), ties by product id."""
     rated = catalog.where(F.col("rating").isNotNull())
     ranked = top_k_per_group(rated, ["category"], [("rating", "desc"), ("product_id", "asc")], k)
     return ranked.select("category", "rank", "product_id", "rating")

@@ -49,10 +49,12 @@ def category_stats(inv: DataFrame, column: str) -> DataFrame:
 
 
 def costly_stocked(inv: DataFrame, min_price: float = 1000, min_quantity: int = 100) -> DataFrame:
+    """Replayed rows priced above ``min_price`` with more than ``min_quantity`` units."""
     return inv.where((F.col("price") > min_price) & (F.col("quantity") > min_quantity))
 
 
 def value_by_city(inv: DataFrame) -> DataFrame:
+    """Per city of origin: rows, available rows and the stock value price x quantity."""
     value = F.when(F.col("price").isNotNull() & F.col("quantity").isNotNull(),
                    F.col("price") * F.col("quantity"))
     return inv.groupBy("fromCity").agg(
@@ -64,6 +66,7 @@ def value_by_city(inv: DataFrame) -> DataFrame:
 # Reports over the log --------------------------------------------------------
 
 def changes_by_method(changes: DataFrame) -> DataFrame:
+    """Per method text as stored: whether the replay handles it, rows and distinct names."""
     handled = F.when(F.col("method").isNotNull(),
                      strip_text(F.col("method")).isin(*rp.HANDLED_METHODS))
     return changes.groupBy("method").agg(
@@ -80,6 +83,7 @@ def distinct_names_approx(changes: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def changes_per_name(changes: DataFrame) -> DataFrame:
+    """Per product name: log rows, and how many the replay applies, removes or ignores."""
     m = strip_text(F.col("method"))
     applied = F.coalesce(m.isin(*rp.COUNTED_METHODS), F.lit(False))
     removes = F.coalesce(m == rp.REMOVE_METHOD, F.lit(False))
@@ -90,6 +94,7 @@ def changes_per_name(changes: DataFrame) -> DataFrame:
 
 
 def unknown_changes(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Change names that match no snapshot name exactly, with their counts and seq range."""
     per_name = (changes.where(F.col("name").isNotNull()).groupBy("name")
                 .agg(F.count(F.lit(1)).alias("changes"), F.min("seq").alias("first_seq"),
                      F.max("seq").alias("last_seq")))
@@ -112,6 +117,7 @@ def name_variants(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def removed_names(changes: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Names a ``remove`` deletes, with the snapshot rows dropped and the first remove seq."""
     removals = (changes.where(F.col("name").isNotNull()
                               & (strip_text(F.col("method")) == rp.REMOVE_METHOD))
                 .groupBy("name").agg(F.min("seq").alias("first_remove_seq")))
@@ -140,6 +146,7 @@ def late_rows(changes: DataFrame) -> DataFrame:
 
 
 def change_impact(snapshot: DataFrame, after: DataFrame) -> DataFrame:
+    """Per snapshot name: rows, quantity sum and mean price before and after the replay."""
     before = snapshot.groupBy("name").agg(
         F.count(F.lit(1)).alias("rows_before"), F.sum("quantity").alias("qty_before"),
         F.avg("price").alias("price_before"))

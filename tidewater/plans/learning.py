@@ -58,6 +58,7 @@ def mortality_features(patients: DataFrame) -> DataFrame:
 
 
 def mortality_scores(patients: DataFrame, folds: int = 5) -> DataFrame:
+    """Out-of-fold probability of in-hospital death for every labelled stay."""
     def stages():
         return tabular_stages(ADMISSION_CATEGORICAL, ADMISSION_NUMERIC) + [
             LogisticRegression(labelCol="label", maxIter=30, regParam=0.05,
@@ -89,6 +90,7 @@ def explicit_features(track_files: DataFrame) -> DataFrame:
 
 
 def explicit_scores(track_files: DataFrame, folds: int = 5) -> DataFrame:
+    """Out-of-fold probability of being explicit for every labelled block song."""
     def stages():
         base = tabular_stages(["genre_label"], SONG_NUMERIC, features="tabular")
         return base + [

@@ -28,6 +28,7 @@ def age_by_gender(patients: DataFrame) -> DataFrame:
 
 
 def outcome_by_unittype(patients: DataFrame) -> DataFrame:
+    """Per unit type: stays, stays with a known outcome, deaths and the death share."""
     status = F.col("hospitaldischargestatus")
     return (patients.groupBy("unittype").agg(
         F.count(F.lit(1)).alias("stays"),
@@ -38,6 +39,7 @@ def outcome_by_unittype(patients: DataFrame) -> DataFrame:
 
 
 def stay_length(patients: DataFrame) -> DataFrame:
+    """Per hospital: stays and mean unit and hospital length of stay in hours."""
     hospital_minutes = F.col("hospitaldischargeoffset") - F.col("hospitaladmitoffset")
     return patients.groupBy("hospitalid").agg(
         F.count(F.lit(1)).alias("stays"),
@@ -46,6 +48,7 @@ def stay_length(patients: DataFrame) -> DataFrame:
 
 
 def multi_unit_stays(patients: DataFrame) -> DataFrame:
+    """Hospital stays with two or more unit stays, their highest visit number and outcome."""
     return (patients.groupBy("patienthealthsystemstayid").agg(
         F.count(F.lit(1)).alias("unit_stays"),
         F.max("unitvisitnumber").alias("max_visit"),

@@ -36,6 +36,7 @@ def last_applied(spark: SparkSession, state_dir: str) -> int | None:
 
 
 def load_state(spark: SparkSession, state_dir: str, applied_through: int) -> DataFrame:
+    """The saved rows after the changes up to ``applied_through``."""
     rows = read_committed(spark, state_dir, STATE_SCHEMA, _KEY)
     return rows.where(F.col("applied_through") == applied_through).drop("applied_through")
 

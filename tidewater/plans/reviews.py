@@ -59,7 +59,8 @@ def top_rated(reviews: DataFrame, listings: DataFrame, k: int = 10) -> DataFrame
     pairs equals the mean over the name's reviews.
     """
     stats = review_stats_per_name(reviews).join(listing_names(listings).select("name"), "name")
-    rated = stats.select("name", F.try_divide(F.col("sum_rating"), F.col("n_rating")).alias("avg_rating"))
+    rated = stats.select(
+        "name", F.try_divide(F.col("sum_rating"), F.col("n_rating")).alias("avg_rating"))
     return top_k(rated, [("avg_rating", "desc"), ("name", "asc")], k)
 
 
@@ -186,7 +187,8 @@ def listing_reviews_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_decoded(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decoded dump rows into (review rows, quarantine rows)."""
     good = decoded.where(F.col("error").isNull()).select("dump_id", *REVIEW_COLUMNS)
-    bad = decoded.where(F.col("error").isNotNull()).select("dump_id", F.col("error").alias("reason"))
+    bad = decoded.where(F.col("error").isNotNull()) \
+        .select("dump_id", F.col("error").alias("reason"))
     return good, bad
 
 

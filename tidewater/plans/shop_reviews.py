@@ -22,10 +22,12 @@ def load_shop_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def high_rated(reviews: DataFrame, min_rating: float = 4.0) -> DataFrame:
+    """Reviews rated strictly above ``min_rating``, re-scrapes included."""
     return reviews.where(F.col("rating") > min_rating)
 
 
 def by_category(reviews: DataFrame) -> DataFrame:
+    """Per product category: reviews, rated reviews and mean rating."""
     return reviews.groupBy("primary_category").agg(
         F.count(F.lit(1)).alias("reviews"), F.count("rating").alias("rated"),
         F.avg("rating").alias("avg_rating"))
@@ -45,12 +47,14 @@ def latest_scrapes(reviews: DataFrame) -> DataFrame:
 
 
 def monthly(reviews: DataFrame) -> DataFrame:
+    """Reviews and mean rating per publication month (any of the three date layouts)."""
     month = F.date_format(parse_date_any(F.col("published_at")), "yyyy-MM")
     return reviews.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("avg_rating"))
 
 
 def sku_ratings(reviews: DataFrame) -> DataFrame:
+    """Per SKU: reviews, distinct reviewers, mean rating and latest publication date."""
     return reviews.groupBy("sku").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count_distinct("reviewer_name").alias("reviewers"),

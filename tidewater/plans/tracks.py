@@ -58,6 +58,7 @@ def type_tracks(raw: DataFrame) -> DataFrame:
 
 
 def merge_tracks(tracks_csv: DataFrame, track_files: DataFrame) -> DataFrame:
+    """CSV rows and block songs as one typed table."""
     return type_tracks(raw_tracks(tracks_csv, track_files))
 
 
@@ -72,24 +73,29 @@ _TIES = [("artist", "asc"), ("song", "asc")]
 
 
 def shortest(tracks: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` shortest tracks, NULL durations last, ties by artist and song."""
     return top_k(tracks, [("duration_ms", "asc"), *_TIES], k)
 
 
 def duration_stats(tracks: DataFrame) -> DataFrame:
+    """One row: sum, minimum, maximum and mean of the known durations."""
     d = F.col("duration_ms")
     return tracks.agg(F.sum(d).alias("sum"), F.min(d).alias("min"), F.max(d).alias("max"),
                       F.avg(d).alias("mean"))
 
 
 def genre_frequency(tracks: DataFrame) -> DataFrame:
+    """Rows per whole genre label, most frequent first."""
     return value_counts(tracks, "genre", "count")
 
 
 def recent_slowest(tracks: DataFrame, after_year: float = 2010, k: int = 20) -> DataFrame:
+    """The ``k`` slowest tracks released after ``after_year``, ties by artist and song."""
     return top_k(tracks.where(F.col("year") > after_year), [("tempo", "asc"), *_TIES], k)
 
 
 def artist_stats(tracks: DataFrame) -> DataFrame:
+    """Per artist: tracks and mean tempo and duration."""
     return (tracks.where(F.col("artist").isNotNull()).groupBy("artist")
             .agg(F.count(F.lit(1)).alias("tracks"), F.avg("tempo").alias("avg_tempo"),
                  F.avg("duration_ms").alias("avg_duration_ms")))
@@ -110,6 +116,7 @@ def genre_tags(tracks: DataFrame) -> DataFrame:
 
 
 def year_stats(tracks: DataFrame) -> DataFrame:
+    """Per release year: tracks, mean loudness and the share of explicit songs."""
     labelled = F.col("explicit").isin("True", "False")
     return (tracks.where(F.col("year").isNotNull()).groupBy("year")
             .agg(F.count(F.lit(1)).alias("tracks"), F.avg("loudness").alias("avg_loudness"),

@@ -1,11 +1,11 @@
 """Report writers.
 
 Large results are written by the distributed writers (Parquet, CSV, JSON
-lines). Writers refuse to write into an existing folder rather than replace
-it; each run writes its reports to a folder of its own. The document-shaped sinks (one JSON array, object, map or table
-document) gather a *reduced* result into a single value on the executors, so
-they are meant for reports whose size is bounded by the report, such as a
-top-k list or one row per category.
+lines). Writers refuse to write into an existing folder rather than replace it;
+each run writes its reports to a folder of its own. The document-shaped sinks
+(one JSON array, object, map or table document) gather a *reduced* result into
+a single value on the executors, so they are meant for reports whose size is
+bounded by the report, such as a top-k list or one row per category.
 """
 
 from __future__ import annotations
