@@ -83,3 +83,20 @@ def test_document_sinks(spark, scratch_dir):
     assert json.loads(spark.read.text(f"{scratch_dir}/doc").first().value)[0]["k"] == "a"
     with pytest.raises(Exception):
         sinks.write_document(array_doc, f"{scratch_dir}/doc")  # never replaced
+
+
+def test_strip_helpers_match_python(spark):
+    from pyspark.sql import functions as F
+    from tidewater.functions.numeric import strip_spaces
+    from tidewater.functions.text import strip_text
+    samples = ["  a b  ", "\t\r\nx\x0b\x0c", " 　y  ", "\x1c z \x1f", "​q​",
+               "", "   ", "é\u0085", None]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(samples)], "i int, s string")
+    got = {r.i: (r.u, r.a) for r in df.select(
+        "i", strip_text("s").alias("u"), strip_spaces("s").alias("a")).collect()}
+    for i, s in enumerate(samples):
+        if s is None:
+            assert got[i] == (None, None)
+            continue
+        assert got[i][0] == s.strip()
+        assert got[i][1] == s.strip(" \t\n\x0b\x0c\r")

@@ -22,9 +22,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII white space: space, tab, line feed, vertical tab, form feed, carriage return.
+ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_spaces(c: Column | str) -> Column:
-    """Remove leading and trailing white space (tabs and line breaks too)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing ASCII white space (tabs and line breaks too)."""
+    return F.trim(_col(c), F.lit(ASCII_WHITESPACE))
 
 
 def is_decimal_text(c: Column | str) -> Column:

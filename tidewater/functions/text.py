@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# White space as Python's str.strip() sees it: the Unicode White_Space set plus
-# the information separators U+001C..U+001F.
-_WS = r"[\s\x{1C}-\x{1F}]"
-_STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
+# White space as Python's str.strip() sees it, in code point order: tab, line
+# feed, vertical tab, form feed, carriage return, the separators U+001C-U+001F,
+# space, next line U+0085, no-break space U+00A0, ogham space U+1680, the spaces
+# U+2000-U+200A, line and paragraph separators U+2028-U+2029, narrow no-break
+# space U+202F, medium mathematical space U+205F and ideographic space U+3000.
+UNICODE_WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                      "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                      "\u2028\u2029\u202f\u205f\u3000")
 
 # Line ends: CRLF, a lone CR or LF.
 LINE_BREAK = r"\r\n|\r|\n"
@@ -25,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_text(c: Column | str) -> Column:
     """Trim white space from both ends, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.trim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
 def decode_utf8_lenient(c: Column | str) -> Column:
