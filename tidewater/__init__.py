@@ -13,6 +13,9 @@ Layout:
 * ``tidewater.operators`` reusable DataFrame operators (cleaning, top-k, replay, ...)
 * ``tidewater.plans``     the reports and jobs of each domain
 * ``tidewater.streaming`` streaming variants of the jobs
+
+``python -m tidewater job|report NAME TABLES_DIR OUT_DIR`` runs a job or writes
+one report from the command line.
 """
 
 __version__ = "0.1.0"
