@@ -24,18 +24,15 @@ def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
     ``members`` holds ``(key, id)`` rows, one for each bucket of an id. ``confirm``
     takes distinct pairs ``(a, b)`` and returns those that are links.
     """
-    spark = members.sparkSession
     shared = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     members = stage(members.join(shared.where("low < high").select("key"), "key")
                     .select("key", "id").distinct(), "bucket-members")
-    groups = spark.createDataFrame([], "id long, group long")
+    groups = members.select("id", F.col("id").alias("group")).where(F.lit(False))
     links: DataFrame | None = None
     done, centres = 0, 1
     while True:
-        labelled = (members if links is None else members.join(groups, "id", "left")
-                    .withColumn("group", F.coalesce("group", "id")))
-        if links is None:
-            labelled = labelled.withColumn("group", F.col("id"))
+        labelled = members.join(groups, "id", "left").withColumn(
+            "group", F.coalesce("group", "id"))
         mixed = (labelled.groupBy("key")
                  .agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("low"),
                       F.max("group").alias("high"))
@@ -56,6 +53,4 @@ def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
             ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("key"))
             groups = (connected_components(ends.select("id").distinct(), ends, node="id")
                       .withColumnRenamed("component", "group"))
-        elif links is None:
-            links = found
         done, centres = done + centres, max(16, centres * 2)
