@@ -53,4 +53,4 @@ def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
             ends = links.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("key"))
             groups = (connected_components(ends.select("id").distinct(), ends, node="id")
                       .withColumnRenamed("component", "group"))
-        done, centres = done + centres, max(16, centres * 2)
+        done, centres = done + centres, max(64, centres * 8)
