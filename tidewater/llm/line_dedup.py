@@ -53,9 +53,13 @@ def simhash(tokens: Column) -> Column:
         for j in range(1, 15):
             bits = bits.bitwiseOR(lane(j))
         return bits
-    step = F.greatest(F.ceil(F.size(tokens) / 32000).cast("int"), F.lit(1))
-    return let(F.transform(F.filter(tokens, lambda w, i: i % step == 0),
-                           lambda w: F.xxhash64(w)), counted)
+
+    def every(t: Column, step: Column) -> Column:
+        return F.transform(F.filter(t, lambda w, i: i % step == 0), lambda w: F.xxhash64(w))
+    # bound once: an expression inside a lambda is worked out again for every word
+    return let(tokens, lambda t: let(
+        F.greatest(F.ceil(F.size(t) / 32000).cast("int"), F.lit(1)),
+        lambda step: let(every(t, step), counted)))
 
 
 def bucket_keys(bits: Column) -> Column:
