@@ -11,22 +11,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.components import connected_components
 from tidewater.session import stage
 
 
-def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
+                  likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """``(id, group)`` for every id linked with another; ``group`` is the smallest id.
 
     ``members`` holds ``(key, id)`` rows, one for each bucket of an id. ``confirm``
-    takes distinct pairs ``(a, b)`` and returns those that are links.
+    takes distinct pairs ``(a, b)`` and returns those that are links. With ``likely``,
+    members also carry a ``sketch``, and only pairs whose sketches pass it are confirmed.
     """
+    columns = ["key", "id"] + ["sketch"] * (likely is not None)
     shared = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     members = stage(members.join(shared.where("low < high").select("key"), "key")
-                    .select("key", "id").distinct(), "bucket-members")
+                    .select(*columns).distinct(), "bucket-members")
     groups = members.select("id", F.col("id").alias("group")).where(F.lit(False))
     links: DataFrame | None = None
     done, centres = 0, 1
@@ -43,9 +46,12 @@ def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame])
         place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
         heads = (live.withColumn("place", place).where(F.col("place") <= done + centres)
                  .where(F.col("place") > done)
-                 .select("key", F.col("id").alias("a"), F.col("group").alias("a_group")))
-        pairs = (live.join(heads, "key")
-                 .where((F.col("a") < F.col("id")) & (F.col("a_group") != F.col("group")))
+                 .select("key", F.col("id").alias("a"), F.col("group").alias("a_group"),
+                         *[F.col(c).alias(f"a_{c}") for c in columns[2:]]))
+        wanted = (F.col("a") < F.col("id")) & (F.col("a_group") != F.col("group"))
+        if likely is not None:
+            wanted &= likely(F.col("a_sketch"), F.col("sketch"))
+        pairs = (live.join(heads, "key").where(wanted)
                  .select("a", F.col("id").alias("b")).distinct())
         found = stage(confirm(pairs).select("a", "b"), "links")
         if not found.isEmpty():

@@ -25,7 +25,6 @@ from tidewater.session import stage
 SIMHASH_BITS = 60
 BLOCK_BITS = 12
 MAX_BITS = 3
-LANES = sum(1 << n for n in (0, 15, 30, 45))  # lowest bit of each counter
 LONG_LINE = 1000  # characters
 
 
@@ -34,32 +33,28 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}]+", " "))
 
 
-def simhash(tokens: Column) -> Column:
-    """60 bits, each the majority of that bit over the hashes of the words.
+def with_simhash(lines: DataFrame) -> DataFrame:
+    """``id`` and ``bits`` of every line: 60 bits, each the majority of that bit over
+    the hashes of the line's words.
 
-    Four 15-bit counters share a long. They start so that their top bit is set once
-    more than half of the words have the bit. Beyond 32,000 words only every n-th
-    word is counted, which keeps the counters in range.
+    Words become rows, so that counting runs in compiled aggregations. Each sum counts
+    two bits, one in either half of a long. Lines never lie in two tasks, so one row
+    a line is shuffled.
     """
-    def counted(hashes: Column) -> Column:
-        half = F.floor(F.size(hashes) / 2).cast("long")
-        start = (F.lit((1 << 14) - 1).cast("long") - half) * F.lit(LANES)
-
-        def lane(j: int) -> Column:
-            sums = F.aggregate(hashes, start, lambda a, h: a + F.shiftrightunsigned(h, j)
-                               .bitwiseAND(F.lit(LANES)))
-            return F.shiftleft(F.shiftrightunsigned(sums, 14).bitwiseAND(F.lit(LANES)), j)
-        bits = lane(0)
-        for j in range(1, 15):
-            bits = bits.bitwiseOR(lane(j))
-        return bits
-
-    def every(t: Column, step: Column) -> Column:
-        return F.transform(F.filter(t, lambda w, i: i % step == 0), lambda w: F.xxhash64(w))
-    # bound once: an expression inside a lambda is worked out again for every word
-    return let(tokens, lambda t: let(
-        F.greatest(F.ceil(F.size(t) / 32000).cast("int"), F.lit(1)),
-        lambda step: let(every(t, step), counted)))
+    hashed = lines.select("id", F.explode(F.split("line", " ")).alias("word")).select(
+        "id", F.xxhash64("word").alias("hash"))
+    low = F.lit((1 << 32) + 1)
+    counted = hashed.groupBy("id").agg(F.count(F.lit(1)).alias("n"), *[
+        F.sum(F.shiftrightunsigned("hash", j).bitwiseAND(low)).alias(f"c{j}")
+        for j in range(SIMHASH_BITS // 2)])
+    bits = F.lit(0).cast("long")
+    for j in range(SIMHASH_BITS // 2):
+        halves = (F.col(f"c{j}").bitwiseAND(F.lit((1 << 32) - 1)),
+                  F.shiftrightunsigned(f"c{j}", 32))
+        for place, count in zip((j, j + SIMHASH_BITS // 2), halves):
+            bits = bits.bitwiseOR(F.when(count * 2 > F.col("n"), F.lit(1 << place).cast("long"))
+                                  .otherwise(F.lit(0).cast("long")))
+    return counted.select("id", bits.alias("bits"))
 
 
 def bucket_keys(bits: Column) -> Column:
@@ -73,7 +68,8 @@ def bucket_keys(bits: Column) -> Column:
 def near(a: Column, b: Column, percent: int) -> Column:
     """Whether two lines are alike: by edits, or for long lines by shared runs of five words."""
     longest = F.greatest(F.length(a), F.length(b))
-    edits = F.levenshtein(a, b, LONG_LINE * (100 - percent) // 100)
+    most = F.floor(F.least(longest, F.lit(LONG_LINE)) * (100 - percent) / 100).cast("int")
+    edits = F.call_function("levenshtein", a, b, most)  # stops once beyond ``most``
 
     def runs(line: Column) -> Column:
         return let(words(line), lambda w: F.array_distinct(F.transform(
@@ -94,37 +90,35 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80
              .where(F.size(F.split("line", " ")) >= min_words)
              .withColumn("id", F.xxhash64("line")))
     place = F.struct("doc_id", "row_key", "line_no")
-    seen = stage(lines.select("id", place.alias("place"),
-                              simhash(F.split("line", " ")).alias("bits")), "line-hashes")
-    firsts = stage(seen.groupBy("id").agg(F.min("place").alias("first"), F.min("bits").alias("bits"),
-                                          F.max("place").alias("last")), "distinct-lines")
-
-    def sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(table.select(F.col("id").alias(side),
-                                            F.col(column).alias(f"{column}_{side}")), side)
-        return pairs
+    firsts = stage(lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"),
+                                           F.any_value("line").alias("line")), "distinct-lines")
+    hashes = stage(with_simhash(firsts), "line-hashes")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        likely = stage(sides(pairs, firsts, "bits").where(
-            F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= MAX_BITS)
-            .select("a", "b"), "line-candidates")
-        wanted = (firsts.join(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(),
-                              "id", "left_semi").select("id", "first"))
-        texts = lines.select("id", place.alias("first"), "line").join(
-            wanted, ["id", "first"], "left_semi").dropDuplicates(["id"])
-        return sides(likely, texts, "line").where(near(F.col("line_a"), F.col("line_b"), percent))
-
-    groups = linked_groups(firsts.select(F.explode(bucket_keys(F.col("bits"))).alias("key"), "id"),
-                           confirm)
+        pairs = stage(pairs, "line-candidates")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        texts = firsts.select("id", "line").join(wanted, "id", "left_semi")
+        for side in ("a", "b"):
+            pairs = pairs.join(texts.select(F.col("id").alias(side),
+                                            F.col("line").alias(f"line_{side}")), side)
+        # comparing costs far more than moving: spread the pairs over all cores
+        tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
+        return pairs.repartition(tasks, "a", "b").where(
+            near(F.col("line_a"), F.col("line_b"), percent))
+
+    groups = linked_groups(
+        hashes.select(F.explode(bucket_keys(F.col("bits"))).alias("key"), "id",
+                      F.col("bits").alias("sketch")),
+        confirm, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS)
     # A few rows per repeated line: where its group occurs first.
-    named = firsts.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    named = firsts.drop("line").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     kept = (named.join(groups.select("group").distinct(), "group", "left_semi")
             .groupBy("group").agg(F.min("first").alias("group_first")))
     repeated = (named.join(kept, "group", "left")
                 .withColumn("keep", F.coalesce("group_first", "first"))
                 .where("keep < last").select("id", "keep"))
-    removed = (seen.join(repeated, "id").where(F.col("place") != F.col("keep"))
+    removed = (lines.select("id", place.alias("place")).join(repeated, "id")
+               .where(F.col("place") != F.col("keep"))
                .groupBy(F.col("place.row_key").alias("row_key"))
                .agg(F.collect_set("place.line_no").alias("removed")))
     every = F.split("text", "\n")
