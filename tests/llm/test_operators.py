@@ -68,6 +68,19 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_remembered_pieces_give_the_ids_of_whole_texts(name):
+    from tokenizers import Tokenizer
+
+    rng = random.Random(5)
+    marks = [*"aB 1'.,\n\t\r\x1c\u3000\xa0\x85\u0301\u03a3\u4e2d", "  ", "'ll", "<|endoftext|>"]
+    odd = ["".join(rng.choices(marks, k=rng.randint(0, 40))) for _ in range(2000)]
+    whole = Tokenizer.from_file(tokenizer_path(name))
+    whole.encode_special_tokens = True
+    for text, ids in zip(odd, encode(odd, tokenizer_path(name))):
+        assert ids.tolist() == [*whole.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_pieces_rebuild_every_document(docs, texts):
     path = tokenizer_path("byte_bpe_50k.json")
     pieces = packing.pack(docs, path, size=256, open_windows=4).collect()

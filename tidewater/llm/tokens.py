@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
 END_ID = 1
+# Byte-level tokenizers always begin a new piece at a space between two other characters,
+# so what lies between such places can be encoded by itself.
+PIECE_START = re.compile(r"(?<=\S)(?= \S)")
+MOST_HELD = 1 << 25  # characters of remembered pieces, with 32 more for each
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -15,17 +21,30 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
 
 
-def encode(texts: Iterable[str | None], path: str, at_once: int = 32) -> Iterator[np.ndarray]:
+def encode(texts: Iterable[str | None], path: str) -> Iterator[np.ndarray]:
     """The ids of every text, each followed by ``END_ID``; a null text is empty.
 
-    Only ``at_once`` texts are encoded at a time, which bounds memory.
+    Words come up again and again, so their ids are remembered, up to ``MOST_HELD``.
+    Texts of a tokenizer that is not byte-level are encoded in one go.
     """
+    # Spark runs a task on every core; threads of the tokenizer would only compete with them
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    texts = [t or "" for t in texts]
-    for first in range(0, len(texts), at_once):
-        for found in tokenizer.encode_batch(texts[first:first + at_once],
-                                            add_special_tokens=False):
-            yield np.array([*found.ids, END_ID], dtype="<u4")
+    by_piece = "ByteLevel" in str(tokenizer.pre_tokenizer)
+    known: dict[str, list[int]] = {}
+    held = 0
+    for text in texts:
+        pieces = PIECE_START.split(text or "") if by_piece else [text or ""]
+        new = list(set(pieces).difference(known))
+        for first in range(0, len(new), 4096):
+            part = new[first:first + 4096]
+            found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            known.update(zip(part, (f.ids for f in found)))
+        yield np.array([*chain.from_iterable(map(known.__getitem__, pieces)), END_ID], dtype="<u4")
+        held += sum(map(len, new)) + 32 * len(new)
+        if held > MOST_HELD:
+            known.clear()
+            held = 0
