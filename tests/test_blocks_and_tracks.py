@@ -137,3 +137,10 @@ def test_splittable_reader_matches_whole_file_parse(spark, scratch_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     got = [(r.path.rsplit("/", 1)[1], r.block_no, sorted(r.fields.items())) for r in rows]
     assert sorted(got) == sorted(expected)
+
+
+def test_lenient_decoding_keeps_every_valid_character(spark):
+    text = "\ufdd0\ufffd0\ufdd01\ufdd0"
+    raw = bytearray(text.encode() + b"\xff" + text.encode())
+    df = spark.createDataFrame([(raw,)], "b binary")
+    assert df.select(decode_utf8_lenient("b")).first()[0] == text * 2

@@ -45,14 +45,25 @@ def test_rating_predictions_cover_rated_reviews(spark, sf001):
         .count() == 0
 
 
-def test_clusters_assign_each_complete_track(spark, sf001):
+def test_every_song_appears_in_the_clusters(spark, sf001):
     clusters = learning.tracks_tempo_clusters(spark, sf001).cache()
-    complete = tracks.load_merged(spark, sf001).where(
-        F.col("tempo").isNotNull() & F.col("loudness").isNotNull()
-        & F.col("duration_ms").isNotNull())
-    assert clusters.count() == complete.count()
-    sizes = collections.Counter(r.cluster for r in clusters.select("cluster").collect())
-    assert len(sizes) == 6
+    assert clusters.count() == tracks.load_merged(spark, sf001).count()
+    incomplete = (F.col("tempo").isNull() | F.col("loudness").isNull()
+                  | F.col("duration_ms").isNull())
+    assert clusters.where(F.col("cluster").isNull() != incomplete).count() == 0
+    assert clusters.where("cluster is not null").select("cluster").distinct().count() == 6
+
+
+def test_short_equal_descriptions_form_a_group(spark):
+    # made-up reviews
+    rows = [(1, "p1", "ann", "Fits as described."), (2, "p1", "bob", "Fits as described."),
+            (3, "p2", "cid", "fits as described"), (4, "p3", "dan", "!!"), (5, "p4", "eve", "!!"),
+            (6, "p5", "fay", "Good"), (7, "p6", "gus", " "), (8, "p7", "hal", " "),
+            (9, "p8", "ida", None)]
+    df = spark.createDataFrame(rows, "id long, name string, reviewer_name string, "
+                                     "description string")
+    got = {r.id: r.group_id for r in learning.near_duplicate_groups(df).collect()}
+    assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
 
 
 def test_near_duplicates_link_similar_texts(spark):

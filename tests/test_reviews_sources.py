@@ -135,3 +135,14 @@ def test_rerun_replaces_the_table(spark, sf0001, scratch_dir):
     assert stored.count() == first
     report = spark.read.text(f"{scratch_dir}/r2/top_viewed").first().value
     assert report.startswith("[") and report.count('"id"') == 17
+
+
+def test_values_no_column_can_hold_are_quarantined(spark):
+    # made-up uploads: a good one, a number beyond any double, half of a surrogate pair
+    uploads = [[{"name": "a", "rating": 4}], [{"name": "b", "rating": 10 ** 400}],
+               [{"name": "c"}, {"name": "\ud800"}]]
+    dumps = spark.createDataFrame([(n, bytearray(pickle.dumps(u))) for n, u in enumerate(uploads)],
+                                  "dump_id long, payload binary")
+    rows = {(r.dump_id, r.name, r.error) for r in decode_review_dumps(dumps).collect()}
+    assert rows == {(0, "a", None), (1, None, "rating is too large a number"),
+                    (2, None, "name is not valid text")}

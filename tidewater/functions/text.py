@@ -17,10 +17,10 @@ UNICODE_WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
 # Line ends: CRLF, a lone CR or LF.
 LINE_BREAK = r"\r\n|\r|\n"
 
-# U+FDD0 is a Unicode noncharacter, reserved for internal use, so it never
-# appears in exchanged text; it stands in for genuine U+FFFD during decoding.
-_PLACEHOLDER = "﷐"
-_REPLACEMENT = "�"
+# While undecodable bytes are dropped, U+FDD0 escapes itself and genuine U+FFFD.
+_ESCAPE = "\ufdd0"
+_REPLACEMENT = "\ufffd"
+_ESCAPED = ((_ESCAPE, _ESCAPE + "0"), (_REPLACEMENT, _ESCAPE + "1"))
 
 
 def _col(c: Column | str) -> Column:
@@ -36,13 +36,15 @@ def decode_utf8_lenient(c: Column | str) -> Column:
     """Decode UTF-8 bytes, dropping every byte that is not valid UTF-8.
 
     Spark marks invalid sequences with U+FFFD; genuine U+FFFD characters are
-    parked on a noncharacter first so that only the marks are removed.
+    escaped first so that only the marks are removed.
     """
-    raw = _col(c).cast("string")
-    parked = F.replace(raw, F.lit(_REPLACEMENT), F.lit(_PLACEHOLDER))
-    valid = F.make_valid_utf8(parked)
-    dropped = F.replace(valid, F.lit(_REPLACEMENT), F.lit(""))
-    return F.replace(dropped, F.lit(_PLACEHOLDER), F.lit(_REPLACEMENT))
+    text = _col(c).cast("string")
+    for plain, escaped in _ESCAPED:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    text = F.replace(F.make_valid_utf8(text), F.lit(_REPLACEMENT), F.lit(""))
+    for plain, escaped in reversed(_ESCAPED):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
 
 
 def decode_utf8_strict(c: Column | str) -> Column:

@@ -24,7 +24,7 @@ from tidewater.session import stage
 
 
 def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "node",
-                         key: str = "key", max_rounds: int = 100) -> DataFrame:
+                         key: str = "key") -> DataFrame:
     """``(node, component)`` for every node; ``component`` is the smallest node id of it.
 
     ``nodes`` holds one column ``node`` (distinct ids); ``memberships`` holds
@@ -34,7 +34,7 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
                     .distinct(), "component-members")
     labels = stage(nodes.select(F.col(node).alias("node"), F.col(node).alias("label")),
                    "component-labels")
-    for _ in range(max_rounds):
+    while True:
         key_labels = (members.join(labels, "node").groupBy("key")
                       .agg(F.min("label").alias("key_label")))
         reached = (members.join(key_labels, "key").groupBy("node")
@@ -54,4 +54,3 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
         labels = updated.drop("changed")
         if changed == 0:
             return labels.select(F.col("node").alias(node), F.col("label").alias("component"))
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")

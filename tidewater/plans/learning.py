@@ -61,7 +61,7 @@ def mortality_scores(patients: DataFrame, folds: int = 5) -> DataFrame:
     """Out-of-fold probability of in-hospital death for every labelled stay."""
     def stages():
         return tabular_stages(ADMISSION_CATEGORICAL, ADMISSION_NUMERIC) + [
-            LogisticRegression(labelCol="label", maxIter=30, regParam=0.05,
+            LogisticRegression(labelCol="label", maxIter=100, regParam=0.05,
                                elasticNetParam=0.0, standardization=True)]
     return out_of_fold(mortality_features(patients), ["patientunitstayid"], "label", stages,
                        folds)
@@ -96,7 +96,7 @@ def explicit_scores(track_files: DataFrame, folds: int = 5) -> DataFrame:
         return base + [
             HashingTF(inputCol="tags", outputCol="tag_vec", numFeatures=1 << 10, binary=True),
             VectorAssembler(inputCols=["tabular", "tag_vec"], outputCol="features"),
-            LogisticRegression(labelCol="label", maxIter=30, regParam=0.01)]
+            LogisticRegression(labelCol="label", maxIter=100, regParam=0.01)]
     return out_of_fold(explicit_features(track_files), ["path", "block_no"], "label", stages,
                        folds)
 
@@ -120,7 +120,7 @@ def rating_scores(reviews: DataFrame, folds: int = 5) -> DataFrame:
                 HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 14),
                 IDF(inputCol="tf", outputCol="features", minDocFreq=2),
                 LinearRegression(labelCol="rating", regParam=1.0, elasticNetParam=0.0,
-                                 maxIter=30, solver="l-bfgs")]
+                                 maxIter=50, solver="l-bfgs")]
     scored = out_of_fold(rated, ["id"], "rating", stages, folds, prediction="prediction")
     return scored.select("id", "rating", F.least(F.greatest("prediction", F.lit(1.0)), F.lit(5.0))
                          .alias("predicted_rating"))
@@ -133,19 +133,25 @@ def shop_review_rating_model(spark: SparkSession, base_dir: str) -> DataFrame:
 # Song style clusters -----------------------------------------------------------
 
 def tempo_clusters(tracks: DataFrame, k: int = 6, seed: int = 17) -> DataFrame:
-    """K-means on standardised tempo, loudness and duration; one row per clustered song."""
-    usable = stage(tracks.where(F.col("tempo").isNotNull() & F.col("loudness").isNotNull()
-                                & F.col("duration_ms").isNotNull())
-                   .select("artist", "song", "tempo", "loudness", "duration_ms"),
-                   "cluster-features")
+    """K-means on standardised tempo, loudness and duration; one row per song.
+
+    Songs that lack one of the three have no cluster (NULL).
+    """
+    songs = stage(tracks.select("artist", "song", "tempo", "loudness", "duration_ms"),
+                  "cluster-features")
+    complete = (F.col("tempo").isNotNull() & F.col("loudness").isNotNull()
+                & F.col("duration_ms").isNotNull())
+    usable = songs.where(complete)
     raw = VectorAssembler(inputCols=["tempo", "loudness", "duration_ms"], outputCol="raw") \
         .transform(usable)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
                             withStd=True).fit(raw).transform(raw)
     model = KMeans(k=k, seed=seed, maxIter=40, featuresCol="features",
                    predictionCol="cluster").fit(scaled)
-    return model.transform(scaled).select("artist", "song", "tempo", "loudness", "duration_ms",
-                                          F.col("cluster").cast("long").alias("cluster"))
+    clustered = model.transform(scaled).select(*songs.columns,
+                                               F.col("cluster").cast("long").alias("cluster"))
+    return clustered.unionByName(
+        songs.where(~complete).withColumn("cluster", F.lit(None).cast("long")))
 
 
 def tracks_tempo_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,10 +161,13 @@ def tracks_tempo_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 # Near-duplicate review descriptions ---------------------------------------------
 
 def near_duplicate_groups(reviews: DataFrame, bands: int = 8, rows_per_band: int = 3,
-                          threshold: float = 0.8, shingle: int = 3,
-                          min_words: int = 5) -> DataFrame:
+                          threshold: float = 0.8, shingle: int = 3) -> DataFrame:
     """Reviews whose descriptions are near copies, grouped transitively.
 
+    Equal descriptions are reduced to one row first, so a stock sentence costs as
+    much as any other. A text too short for a shingle is compared whole; blank ones
+    are left out.
+
     Descriptions become sets of word shingles; MinHash signatures are cut into
     bands, and reviews sharing a band bucket become candidates. Each bucket
     links its members to the bucket's smallest id (never all pairs), every
@@ -166,15 +175,18 @@ def near_duplicate_groups(reviews: DataFrame, bands: int = 8, rows_per_band: int
     and verified links are grouped into connected components. Groups spanning
     more than one product or reviewer are kept.
     """
-    docs = reviews.where(F.col("description").isNotNull()).select(
+    docs = reviews.where(F.length(strip_text("description")) > 0).select(
         "id", "name", "reviewer_name", "description")
+    texts = stage(docs.groupBy("description").agg(F.min("id").alias("id")), "distinct-descriptions")
     words = RegexTokenizer(inputCol="description", outputCol="words",
-                           pattern=r"[^\p{L}\p{N}']+", toLowercase=True).transform(docs)
-    shingles = NGram(n=shingle, inputCol="words", outputCol="shingles").transform(
-        words.where(F.size("words") >= min_words))
-    shingles = shingles.withColumn("shingles", F.array_distinct("shingles"))
+                           pattern=r"[^\p{L}\p{N}']+", toLowercase=True).transform(texts)
+    shingles = NGram(n=shingle, inputCol="words", outputCol="shingles").transform(words)
+    whole = F.when(F.size("words") > 0, F.array_join("words", " ")).otherwise(
+        strip_text("description"))
+    shingles = shingles.withColumn("shingles", F.when(
+        F.size("shingles") > 0, F.array_distinct("shingles")).otherwise(F.array(whole)))
     tf = HashingTF(inputCol="shingles", outputCol="vec", numFeatures=1 << 22, binary=True) \
-        .transform(shingles.where(F.size("shingles") > 0))
+        .transform(shingles)
     model = MinHashLSH(inputCol="vec", outputCol="hashes", numHashTables=bands * rows_per_band,
                        seed=11).fit(tf)
     sig = stage(model.transform(tf).select(
@@ -199,8 +211,9 @@ def near_duplicate_groups(reviews: DataFrame, bands: int = 8, rows_per_band: int
         .unionByName(verified.select(F.col("head").alias("node"), F.col("head").alias("key")))
     nodes = memberships.select("node").distinct()
     groups = connected_components(nodes, memberships)
-    members = groups.join(docs, groups["node"] == docs["id"]).select(
-        "id", F.col("component").alias("group_id"), "name", "reviewer_name")
+    named = texts.join(groups, texts["id"] == groups["node"], "left").select(
+        "description", F.coalesce("component", "id").alias("group_id"))
+    members = docs.join(named, "description").select("id", "group_id", "name", "reviewer_name")
     spread = members.groupBy("group_id").agg(
         F.count(F.lit(1)).alias("group_size"), F.count_distinct("name").alias("products"),
         F.count_distinct("reviewer_name").alias("reviewers"))

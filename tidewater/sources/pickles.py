@@ -86,6 +86,23 @@ def _text(value):
     return value if isinstance(value, str) else (None if value is None else str(value))
 
 
+def _review(dump_id: int, record: dict) -> dict:
+    """A record as an output row; ``ValueError`` if a column cannot hold its value."""
+    row = {"dump_id": dump_id, "error": None}
+    for field in ("name", "comment"):
+        row[field] = _text(record.get(field))
+        try:
+            (row[field] or "").encode()
+        except UnicodeEncodeError:
+            raise ValueError(f"{field} is not valid text") from None
+    for field in REVIEW_NUMERIC:
+        try:
+            row[field] = _number(record.get(field))
+        except OverflowError:
+            raise ValueError(f"{field} is too large a number") from None
+    return row
+
+
 OUTPUT_ROWS = 10_000
 
 _DTYPES = {"dump_id": "int64", "name": "string", "rating": "float64", "convenience": "float64",
@@ -108,15 +125,11 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for dump_id, payload in zip(batch["dump_id"], batch["payload"]):
             try:
-                records = decode_records(bytes(payload))
+                rows = [_review(dump_id, r) for r in decode_records(bytes(payload))]
             except ValueError as exc:
-                out.append({"dump_id": dump_id, "error": str(exc)})
-                records = []
-            for rec in records:
-                row = {"dump_id": dump_id, "error": None,
-                       "name": _text(rec.get("name")), "comment": _text(rec.get("comment"))}
-                for field in REVIEW_NUMERIC:
-                    row[field] = _number(rec.get(field))
+                reason = str(exc).encode(errors="replace").decode()
+                rows = [{"dump_id": dump_id, "error": reason}]
+            for row in rows:
                 out.append(row)
                 if len(out) >= OUTPUT_ROWS:
                     yield _frame(out)
