@@ -129,6 +129,27 @@ def test_repeated_lines_stay_once(spark):
     assert found == {1: f"a b\n{line}", 2: "own", 3: "a b", 4: None, 5: ""}
 
 
+def edited(line: str, changed: int, seed: int) -> str:
+    """The line with some of its words replaced by others."""
+    words = line.split()
+    for n, at in enumerate(random.Random(seed).sample(range(len(words)), changed)):
+        words[at] = prose(10**6 + 100 * seed + n, 1)
+    return " ".join(words)
+
+
+def test_lines_with_changed_words_are_found(spark):
+    # a fifth of the characters at most, so all pairs are alike
+    sizes = [(5, 1), (8, 1), (12, 1), (12, 2), (20, 1), (20, 4), (40, 1), (40, 6), (60, 10)]
+    lines = [(prose(100 + n, sizes[n % 9][0]), sizes[n % 9][1]) for n in range(180)]
+    rows = spark.createDataFrame(
+        [(n, line) for n, (line, _) in enumerate(lines)]
+        + [(1000 + n, edited(line, c, n)) for n, (line, c) in enumerate(lines)],
+        "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(rows).collect()}
+    assert all(found[n] == line for n, (line, _) in enumerate(lines))
+    assert sum(found[1000 + n] == "" for n in range(180)) >= 178
+
+
 def test_period_stays_within_a_block_of_every_share():
     weights = {"a": 5, "b": 3, "c": 1, "d": 11}
     served = dict.fromkeys(weights, 0)

@@ -1,14 +1,16 @@
 """Removing lines that nearly repeat across documents.
 
 Lines are compared without case, digits and punctuation. Equal ones are grouped by
-hash. Groups whose SimHash differs in at most three bits share at least two of five
-blocks of it, so they meet in one of ten buckets; there their texts are compared.
-Of every connected group the first occurrence (by ``doc_id``, then line number)
-stays and the others are removed.
+hash. Others are alike if few enough edits turn one into the other; such lines have
+many pairs of neighbouring words in common. So each line keeps the ten pairs with the
+smallest hashes, and lines that share two of the ten are compared. Lines of up to
+three words are also compared if they share four of ten pairs of neighbouring letters.
+Lines with a small change in most of their words can be missed.
 
-Lines of fewer than ``min_words`` words (blank ones too) stay as they are. Null texts
-and rows without a repeated line are unchanged, and so are all other columns. Only
-built-in functions are used.
+Of every connected group the first occurrence (by ``doc_id``, then line number)
+stays and the others are removed. Lines of fewer than ``min_words`` words stay as they
+are. Null texts and rows without a repeated line are unchanged, and so are all other
+columns. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -22,9 +24,8 @@ from tidewater.llm.expressions import let, words
 from tidewater.llm.groups import linked_groups
 from tidewater.session import stage
 
-SIMHASH_BITS = 60
-BLOCK_BITS = 12
-MAX_BITS = 3
+SKETCH = 10  # pairs of neighbours kept of a line
+FEW_WORDS = 3  # up to here letters are compared as well
 LONG_LINE = 1000  # characters
 
 
@@ -33,36 +34,29 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}]+", " "))
 
 
-def with_simhash(lines: DataFrame) -> DataFrame:
-    """``id`` and ``bits`` of every line: 60 bits, each the majority of that bit over
-    the hashes of the line's words.
-
-    Words become rows, so that counting runs in compiled aggregations. Each sum counts
-    two bits, one in either half of a long. Lines never lie in two tasks, so one row
-    a line is shuffled.
-    """
-    hashed = lines.select("id", F.explode(F.split("line", " ")).alias("word")).select(
-        "id", F.xxhash64("word").alias("hash"))
-    low = F.lit((1 << 32) + 1)
-    counted = hashed.groupBy("id").agg(F.count(F.lit(1)).alias("n"), *[
-        F.sum(F.shiftrightunsigned("hash", j).bitwiseAND(low)).alias(f"c{j}")
-        for j in range(SIMHASH_BITS // 2)])
-    bits = F.lit(0).cast("long")
-    for j in range(SIMHASH_BITS // 2):
-        halves = (F.col(f"c{j}").bitwiseAND(F.lit((1 << 32) - 1)),
-                  F.shiftrightunsigned(f"c{j}", 32))
-        for place, count in zip((j, j + SIMHASH_BITS // 2), halves):
-            bits = bits.bitwiseOR(F.when(count * 2 > F.col("n"), F.lit(1 << place).cast("long"))
-                                  .otherwise(F.lit(0).cast("long")))
-    return counted.select("id", bits.alias("bits"))
-
-
-def bucket_keys(bits: Column) -> Column:
-    """One key for each pair of blocks."""
-    blocks = [F.shiftrightunsigned(bits, s).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1).cast("long"))
-              for s in range(0, SIMHASH_BITS, BLOCK_BITS)]
-    return F.array(*[(F.lit(n).cast("long") * (1 << BLOCK_BITS) + a) * (1 << BLOCK_BITS) + b
-                     for n, (a, b) in enumerate(combinations(blocks, 2))])
+def neighbours(parts: Column) -> Column:
+    """Hashes of all pairs of neighbours in an array, whose ends count as neighbours too."""
+    return let(F.transform(parts, lambda x: F.xxhash64(x)), lambda h: F.array_distinct(F.concat(
+        F.array(F.xxhash64(F.lit(0), F.get(h, F.lit(0)))),
+        F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1))))))
+
+
+def sketch(parts: Column) -> Column:
+    """The smallest hashes of an array's pairs of neighbours."""
+    return F.slice(F.sort_array(neighbours(parts)), 1, SKETCH)
+
+
+def bucket_keys(hashes: Column, together: int) -> Column:
+    """One key for every ``together`` hashes of a sketch."""
+    places = F.array(*[F.array(*map(F.lit, c)) for c in combinations(range(SKETCH), together)])
+    there = F.filter(places, lambda c: F.get(c, F.lit(together - 1)) < F.size(hashes))
+    return F.transform(there, lambda c: F.xxhash64(
+        *[F.get(hashes, F.get(c, F.lit(n))) for n in range(together)]))
+
+
+def most_edits(a: Column, b: Column, percent: int) -> Column:
+    """How many edits may lie between alike lines of lengths ``a`` and ``b``."""
+    return F.floor(F.greatest(a, b) * (100 - percent) / 100).cast("int")
 
 
 def near(a: Column, b: Column, percent: int) -> Column:
@@ -92,7 +86,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80
     place = F.struct("doc_id", "row_key", "line_no")
     firsts = stage(lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"),
                                            F.any_value("line").alias("line")), "distinct-lines")
-    hashes = stage(with_simhash(firsts), "line-hashes")
+    parts = F.split("line", " ")
+    sketches = stage(firsts.select(
+        "id", F.length("line").alias("size"), sketch(parts).alias("words"),
+        F.when(F.size(parts) <= FEW_WORDS, sketch(F.split("line", ""))).alias("letters")),
+        "line-sketches")
+    keys = F.concat(bucket_keys(F.col("words"), 2), F.when(
+        F.col("letters").isNotNull(), bucket_keys(F.col("letters"), 4)).otherwise(F.array()))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = stage(pairs, "line-candidates")
@@ -107,9 +107,8 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80
             near(F.col("line_a"), F.col("line_b"), percent))
 
     groups = linked_groups(
-        hashes.select(F.explode(bucket_keys(F.col("bits"))).alias("key"), "id",
-                      F.col("bits").alias("sketch")),
-        confirm, lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS)
+        sketches.select(F.explode(keys).alias("key"), "id", F.col("size").alias("sketch")),
+        confirm, lambda a, b: F.abs(a - b) <= most_edits(a, b, percent))
     # A few rows per repeated line: where its group occurs first.
     named = firsts.drop("line").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     kept = (named.join(groups.select("group").distinct(), "group", "left_semi")
