@@ -126,7 +126,14 @@ def test_repeated_lines_stay_once(spark):
     rows = spark.createDataFrame([(1, f"a b\n{line}"), (2, f"{line}!\nown"), (3, f"{line}\na b"),
                                   (4, None), (5, "")], "doc_id long, text string")
     found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(rows).collect()}
-    assert found == {1: f"a b\n{line}", 2: "own", 3: "a b", 4: None, 5: ""}
+    assert found == {1: f"a b\n{line}", 2: "own", 3: "", 4: None, 5: ""}
+
+
+def test_lines_without_letters_stay(spark):
+    rows = spark.createDataFrame([(1, "12\n\nyes"), (2, "12\n\nYes!"), (3, "--\n\n7")],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(rows).collect()}
+    assert found == {1: "12\n\nyes", 2: "12\n", 3: "--\n\n7"}
 
 
 def edited(line: str, changed: int, seed: int) -> str:

@@ -8,7 +8,7 @@ three words are also compared if they share four of ten pairs of neighbouring le
 Lines with a small change in most of their words can be missed.
 
 Of every connected group the first occurrence (by ``doc_id``, then line number)
-stays and the others are removed. Lines of fewer than ``min_words`` words stay as they
+stays and the others are removed. Lines without a letter (blank ones too) stay as they
 are. Null texts and rows without a repeated line are unchanged, and so are all other
 columns. Only built-in functions are used.
 """
@@ -74,14 +74,14 @@ def near(a: Column, b: Column, percent: int) -> Column:
         (edits >= 0) & (100 * edits <= (100 - percent) * longest))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = 5, percent: int = 80) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with every repeated line but its first occurrence taken out of ``text``."""
     # Documents are told apart by id and text, so a repeated id does no harm.
     row = F.xxhash64(F.col("doc_id"), F.col("text"))
     lines = (docs.select("doc_id", row.alias("row_key"), F.posexplode(F.split("text", "\n"))
                          .alias("line_no", "line"))
              .withColumn("line", normalised(F.col("line")))
-             .where(F.size(F.split("line", " ")) >= min_words)
+             .where(F.col("line") != "")
              .withColumn("id", F.xxhash64("line")))
     place = F.struct("doc_id", "row_key", "line_no")
     firsts = stage(lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"),
