@@ -157,6 +157,14 @@ def test_lines_with_changed_words_are_found(spark):
     assert sum(found[1000 + n] == "" for n in range(180)) >= 178
 
 
+def test_long_lines_are_judged_like_short_ones(spark):
+    line = prose(9, 200).split()
+    other = " ".join("other" if n % 40 == 20 else w for n, w in enumerate(line))
+    rows = spark.createDataFrame([(1, " ".join(line)), (2, other)], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(rows).collect()}
+    assert found == {1: " ".join(line), 2: ""}
+
+
 def test_period_stays_within_a_block_of_every_share():
     weights = {"a": 5, "b": 3, "c": 1, "d": 11}
     served = dict.fromkeys(weights, 0)

@@ -20,13 +20,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.expressions import let, words
+from tidewater.llm.expressions import let
 from tidewater.llm.groups import linked_groups
 from tidewater.session import stage
 
 SKETCH = 10  # pairs of neighbours kept of a line
 FEW_WORDS = 3  # up to here letters are compared as well
-LONG_LINE = 1000  # characters
+LONG_LINE = 300  # characters; from here edits are counted only if pairs of words agree
 
 
 def normalised(line: Column) -> Column:
@@ -60,18 +60,18 @@ def most_edits(a: Column, b: Column, percent: int) -> Column:
 
 
 def near(a: Column, b: Column, percent: int) -> Column:
-    """Whether two lines are alike: by edits, or for long lines by shared runs of five words."""
-    longest = F.greatest(F.length(a), F.length(b))
-    most = F.floor(F.least(longest, F.lit(LONG_LINE)) * (100 - percent) / 100).cast("int")
-    edits = F.call_function("levenshtein", a, b, most)  # stops once beyond ``most``
-
-    def runs(line: Column) -> Column:
-        return let(words(line), lambda w: F.array_distinct(F.transform(
-            w, lambda x, i: F.xxhash64(x, *[F.get(w, i + n) for n in range(1, 5)]))))
-    shared = let(F.struct(runs(a).alias("a"), runs(b).alias("b")), lambda r: 100 * F.size(
-        F.array_intersect(r["a"], r["b"])) >= percent * F.size(F.array_union(r["a"], r["b"])))
-    return F.when(longest > LONG_LINE, shared).otherwise(
-        (edits >= 0) & (100 * edits <= (100 - percent) * longest))
+    """Whether the edits between two lines are few enough for their length."""
+    most = most_edits(F.length(a), F.length(b), percent)
+
+    def within(edits: Column) -> Column:
+        return F.call_function("levenshtein", a, b, edits) >= 0
+    # Counting edits takes long on long lines. Those with hardly a pair in common are not alike.
+    related = let(F.struct(*[neighbours(F.split(x, " ")).alias(n) for n, x in (("a", a), ("b", b))]),
+                  lambda p: 10 * F.size(F.array_intersect(p["a"], p["b"]))
+                  >= F.least(F.size(p["a"]), F.size(p["b"])))
+    # The time grows with the bound, and most copies differ little: try a small one first.
+    return ((F.greatest(F.length(a), F.length(b)) < LONG_LINE) | related) & (
+        within(F.floor(most / 16).cast("int")) | within(most))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
