@@ -180,6 +180,21 @@ def test_mixing_keeps_every_row(docs, texts):
     assert sorted(r.doc_id for r in mixed.collect()) == list(range(len(texts)))
 
 
+def test_many_sources_keep_their_weights(spark):
+    # 1000 small sources and one as large as 400 of them, which weighs as much as 20
+    rows = spark.range(5600).select(
+        F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"),
+        F.when(F.col("id") < 4000, F.col("id") % 1000).otherwise(-1).cast("string").alias("source"))
+    weights = mixing.tempered_weights(rows)
+    assert weights == {"=-1": 20, mixing.REST: 980}
+    mixed = [r.source for r in mixing.schedule(rows, weights).orderBy("mix_slot", "mix_place")
+             .collect()]
+    assert len(mixed) == 5600
+    small = [s for s in mixed if s != "-1"]
+    for start in range(0, 4000, 1000):  # every source once in each thousand
+        assert len(set(small[start:start + 1000])) == 1000
+
+
 def test_toxic_sentences_are_found(spark):
     rng = random.Random(8)
     rows = []
