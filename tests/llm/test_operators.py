@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidewater.llm import (
     chat,
     context_mixing,
@@ -195,6 +196,19 @@ def test_many_sources_keep_their_weights(spark):
         assert len(set(small[start:start + 1000])) == 1000
 
 
+def test_packing_follows_the_mix(spark):
+    rows = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("some words "), F.lit(60)).alias("text"),
+        F.col("id").alias("mix_slot"), F.lit(0).alias("mix_place"))
+    path = run_folder(spark, "mix-test")
+    # the last slots lie in the largest file, which is read first
+    rows.where("mix_slot < 500").coalesce(1).write.parquet(path)
+    rows.where("mix_slot >= 500").coalesce(1).write.mode("append").parquet(path)
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(path), "").collect()
+    order = [p.doc_id for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset))]
+    assert order == list(range(3000))
+
+
 def test_toxic_sentences_are_found(spark):
     rng = random.Random(8)
     rows = []
