@@ -115,6 +115,15 @@ def test_fingerprints_ignore_order_and_measure_edits(spark):
     assert same and 0.25 < half < 0.75
 
 
+def test_likeness_of_texts_that_differ_by_more_words_than_a_counter_holds(spark):
+    text = prose(9, 140_000)
+    rows = spark.createDataFrame([(text, text[:len(text) // 2])], "x string, y string")
+    prints = rows.select(*[fingerprints.fingerprint(F.col(n)).alias(n) for n in "xy"]).collect()
+    found = spark.createDataFrame(prints, "x array<long>, y array<long>").select(
+        fingerprints.likeness(F.col("x"), F.col("y")))
+    assert found.first()[0] == pytest.approx(2 / 3, abs=0.2)
+
+
 def test_next_document_wraps_round_over_gaps(spark):
     ids = [3, 5, 1024, 9000, 9001]
     rows = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")

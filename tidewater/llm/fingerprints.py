@@ -101,8 +101,9 @@ def likeness(a: Column, b: Column) -> Column:
                                 for s in (0, 16, 32, 48)])))
 
     def square(x: Column, y: Column) -> Column:
-        # the difference of two counters modulo 2^16, as a signed number
-        apart = F.pmod(x - y + 32768, _long(65536)) - 32768
+        # the difference of two counters, known modulo 2^16, lies around half that of the runs
+        expected = F.shiftright(runs_a - runs_b, 1)
+        apart = F.pmod(x - y - expected + 32768, _long(65536)) - 32768 + expected
         centred = (apart * 2 - (runs_a - runs_b)).cast("double")
         return centred * centred
     apart = F.aggregate(F.zip_with(counters(a), counters(b), square), F.lit(0.0),
