@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
+    alignment,
     chat,
     context_mixing,
+    filter_audit,
     fingerprints,
+    languages,
     line_dedup,
     mixing,
     near_duplicates,
@@ -114,3 +117,28 @@ def document_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = context_mixing.score_texts(documents(spark, base_dir),
                                         F.coalesce(~held_out, F.lit(True)))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them is held out of the fit.
+
+    ``n_changes`` counts the places where the language changes within a document.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = documents(spark, base_dir)
+    labelled = languages.label_texts(docs, languages.fit(docs.where(~held_out)))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_words",
+                           F.greatest(F.size("runs") - 1, F.lit(0)).alias("n_changes"))
+
+
+def document_token_alignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer match in every document."""
+    aligned = alignment.align(documents(spark, base_dir), tokenizer_path("byte_bpe_50k.json"),
+                              tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def document_filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five quality filters remove per language, in each of their 120 orders."""
+    return filter_audit.audit(documents(spark, base_dir), read_table(spark, base_dir, "labels"))
