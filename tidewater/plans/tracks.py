@@ -15,9 +15,10 @@ from tidewater.functions.numeric import is_decimal_text, parse_decimal, strip_sp
 from tidewater.functions.text import strip_text
 from tidewater.operators.aggregates import value_counts
 from tidewater.operators.cleaning import drop_empty_rows
+from tidewater.operators.neighbours import nearest
 from tidewater.operators.relational import top_k, union_aligned
 from tidewater.operators.sketches import heavy_hitters
-from tidewater.session import run_folder
+from tidewater.session import run_folder, stage
 from tidewater.sources import sinks
 from tidewater.sources.blocks import (
     TRACK_KEYS,
@@ -139,6 +140,30 @@ def genre_heavy_hitters(tracks: DataFrame, support: float = 0.01,
     return heavy_hitters(tracks.select("genre"), "genre", support, error)
 
 
+# How much of each measure counts as one unit of unlikeness between songs.
+SIMILAR_SCALE = {"tempo": 10.0, "loudness": 3.0, "duration_ms": 30000.0}
+
+
+def similar(tracks: DataFrame, k: int = 10) -> DataFrame:
+    """For each song the ``k`` songs most like it in tempo, loudness and duration.
+
+    A song is a pair of artist and title; its measures are the means over its rows. Songs
+    that lack a measure, or have one that is not finite, are left out.
+    """
+    axes = list(SIMILAR_SCALE)
+    means = [(F.avg(a) / scale).alias(a) for a, scale in SIMILAR_SCALE.items()]
+    songs = (tracks.where("artist is not null and song is not null")
+             .groupBy("artist", "song").agg(*means))
+    for a in axes:  # also false where the mean is missing
+        songs = songs.where(F.abs(a) < float("inf"))
+    songs = stage(songs.withColumn("id", F.monotonically_increasing_id()), "songs")
+    other = songs.select(F.col("id").alias("other"), F.col("artist").alias("similar_artist"),
+                         F.col("song").alias("similar_song"))
+    return (nearest(songs.select("id", *axes), axes, k).join(songs.select("id", "artist", "song"), "id")
+            .join(other, "other").select("artist", "song", F.col("rank").cast("long").alias("rank"),
+                                         "similar_artist", "similar_song", "distance"))
+
+
 def block_keys(track_files: DataFrame) -> DataFrame:
     """Every key used in the block files: blocks carrying it and files with such a block."""
     blocks = explode_blocks(track_files)
@@ -192,6 +217,10 @@ def tracks_bad_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
                                   read_table(spark, base_dir, "track_files")))
 
 
+def tracks_similar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return similar(load_merged(spark, base_dir))
+
+
 def track_block_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return block_keys(read_table(spark, base_dir, "track_files"))
 
