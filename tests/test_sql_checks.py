@@ -74,6 +74,8 @@ CASES = [
      ["fashion_products"]),
     (catalog.catalog_user_activity, catalog.CATALOG_USER_ACTIVITY_SQL, ["fashion_products"]),
     (patients.patients_age_by_gender, patients.PATIENTS_AGE_BY_GENDER_SQL, ["patients"]),
+    (patients.patients_hospital_benchmark, patients.PATIENTS_HOSPITAL_BENCHMARK_SQL,
+     ["patients"]),
     (patients.patients_outcome_by_unittype, patients.PATIENTS_OUTCOME_BY_UNITTYPE_SQL,
      ["patients"]),
     (patients.patients_stay_length, patients.PATIENTS_STAY_LENGTH_SQL, ["patients"]),

@@ -57,6 +57,34 @@ def multi_unit_stays(patients: DataFrame) -> DataFrame:
         .where(F.col("unit_stays") >= 2))
 
 
+def hospital_benchmark(patients: DataFrame) -> DataFrame:
+    """Deaths per hospital against the number expected from its patients.
+
+    Stays of the same age group and admission diagnosis form a class, whose share of deaths
+    over all hospitals is what each of its stays adds to the expected number. Stays are
+    counted per hospital and class first, so the join sees counts instead of stays.
+    """
+    age = F.col("age").try_cast("int")
+    group = (F.when(F.col("age") == "> 89", "70 or over").when(~F.col("age").rlike("^[0-9]+$"), "unknown")
+             .when(age < 50, "under 50").when(age < 70, "50 to 69")
+             .when(F.col("age").isNotNull(), "70 or over").otherwise("unknown"))
+    counts = (patients.where(F.col("hospitaldischargestatus").isin(ALIVE, EXPIRED))
+              .groupBy("hospitalid", group.alias("age_group"), "apacheadmissiondx")
+              .agg(F.count(F.lit(1)).alias("stays"),
+                   F.count_if(F.col("hospitaldischargestatus") == EXPIRED).alias("deaths")))
+    classes = counts.groupBy(F.col("age_group").alias("of_age"), F.col("apacheadmissiondx").alias("of_dx")
+                             ).agg((F.sum("deaths") / F.sum("stays")).alias("share"))
+    same = (F.col("age_group") == F.col("of_age")) & F.col("apacheadmissiondx").eqNullSafe(F.col("of_dx"))
+    return (counts.join(classes, same).groupBy("hospitalid").agg(
+        F.sum("stays").alias("stays"), F.sum("deaths").alias("deaths"),
+        F.sum(F.col("stays") * F.col("share")).alias("expected"))
+        .withColumn("ratio", F.try_divide("deaths", "expected")))
+
+
+def patients_hospital_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    return hospital_benchmark(load_patients(spark, base_dir))
+
+
 def patients_age_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
     return age_by_gender(load_patients(spark, base_dir))
 
@@ -105,3 +133,16 @@ SELECT patienthealthsystemstayid, count(*) AS unit_stays, max(unitvisitnumber) A
        coalesce(bool_or(hospitaldischargestatus = 'Expired'), false) AS expired
 FROM patients GROUP BY patienthealthsystemstayid HAVING count(*) >= 2
 """
+
+PATIENTS_HOSPITAL_BENCHMARK_SQL = r"""
+WITH stays AS (
+  SELECT hospitalid, apacheadmissiondx AS dx, hospitaldischargestatus = 'Expired' AS died,
+         CASE WHEN age = '> 89' THEN 3 WHEN age IS NULL OR NOT regexp_full_match(age, '[0-9]+') THEN 4
+              WHEN CAST(age AS INT) < 50 THEN 1 WHEN CAST(age AS INT) < 70 THEN 2 ELSE 3 END AS ages
+  FROM patients WHERE hospitaldischargestatus IN ('Alive', 'Expired')),
+shares AS (
+  SELECT *, avg(CAST(died AS INT)) OVER (PARTITION BY ages, dx) AS share FROM stays)
+SELECT hospitalid, count(*) AS stays, count(*) FILTER (died) AS deaths, sum(share) AS expected,
+       count(*) FILTER (died) / nullif(sum(share), 0) AS ratio
+FROM shares GROUP BY hospitalid
+"""
