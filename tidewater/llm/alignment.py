@@ -35,6 +35,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.blocks import lists, sums, whole_texts
 from tidewater.session import stage
 
+# Blocks become single rows, which Spark moves and sorts as a whole.
+BLOCK_BYTES = 3 << 19
 CHUNK_BYTES = 1 << 15
 BLOCKS = ("block long, doc_ids array<long>, doc_pieces array<int>, pieces array<int>, "
           "piece_links array<int>, links array<int>, pairs array<long>, pair_counts array<long>")
@@ -54,7 +56,7 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
 
         pair = TokenizerPair(byte_tokenizer, piece_model)
         number = TaskContext.get().partitionId() << 32
-        for ids, texts in whole_texts(batches):
+        for ids, texts in whole_texts(batches, size=BLOCK_BYTES):
             yield from pair.block(number, ids, texts).to_batches()
             number += 1
 
@@ -140,8 +142,9 @@ class TokenizerPair:
         stops = ends[1:][blank | full]
         whole = data.tobytes()
         chunks = [whole[i:j].decode() for i, j in zip([0, *stops[:-1]], stops)]
-        found = self.a.encode_batch_fast(chunks, add_special_tokens=False)
-        return np.fromiter(chain.from_iterable(f.ids for f in found), np.int32)
+        found = (self.a.encode_batch_fast(chunks[n:n + 8], add_special_tokens=False)
+                 for n in range(0, len(chunks), 8))  # encodings are far larger than their ids
+        return np.fromiter((i for part in found for f in part for i in f.ids), np.int32)
 
     def encode_b(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in turn, and their number in each piece."""

@@ -8,20 +8,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
-def whole_texts(batches: Iterator[pa.RecordBatch],
-                beside: str = "doc_id") -> Iterator[tuple[pa.Array, pa.Array]]:
-    """The column ``beside`` and the texts, in runs of about ``BLOCK_BYTES`` of text."""
+def whole_texts(batches: Iterator[pa.RecordBatch], beside: str = "doc_id",
+                size: int = BLOCK_BYTES) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The column ``beside`` and the texts, in runs of about ``size`` bytes of text."""
     for batch in batches:
         texts = batch["text"].fill_null("")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
         first = 0
         while first < len(ends):
             before = ends[first - 1] if first else 0
-            after = max(first + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+            after = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch[beside][first:after], texts[first:after]
+            pa.default_memory_pool().release_unused()
             first = after
 
 
