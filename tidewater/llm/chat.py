@@ -1,9 +1,13 @@
-"""Rendering a dialogue once from each speaker's side.
+r"""Rendering a dialogue once from each speaker's side.
 
 For every participant the whole dialogue is written with that speaker as the
 assistant and everybody else as a named user; only the speaker's own words are
 learnt. System turns stay system turns and are nobody's side.
 
+Marks inside a text or a name cannot pass for a turn: each ``<|`` there gets a backslash
+in its middle, ``<\|``, one more if it has some already. Taking one out again restores
+the text.
+
 A dialogue is cut into parts of ``part_turns`` turn numbers, so that one endless
 dialogue never meets in one row; most have a single part. Exactly repeated rows
 count once, null texts are empty, and turns without a role belong to ``unknown``.
@@ -17,10 +21,16 @@ from pyspark.sql import functions as F
 END = "<|end|>\n"
 
 
+def escaped(text: Column) -> Column:
+    """The text without anything that reads as the beginning of a mark."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def header(role: Column, speaker: Column) -> Column:
     return (F.when(role == speaker, F.lit("<|assistant|>\n"))
             .when(role == "system", F.lit("<|system|>\n"))
-            .otherwise(F.concat(F.lit("<|user name="), role, F.lit("|>\n"))))
+            .otherwise(F.concat(F.lit("<|user name="), F.regexp_replace(
+                escaped(role), r"\|(\\*)>", r"|\\$1>"), F.lit("|>\n"))))
 
 
 def perspectives(turns: DataFrame, part_turns: int = 256) -> DataFrame:
@@ -41,7 +51,7 @@ def perspectives(turns: DataFrame, part_turns: int = 256) -> DataFrame:
     sides = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("of")))
     pieces = F.transform("turns", lambda t: F.struct(
         header(t["role"], F.col("speaker")).alias("head"),
-        F.concat(t["text"], F.lit(END)).alias("body"),
+        F.concat(escaped(t["text"]), F.lit(END)).alias("body"),
         (t["role"] == F.col("speaker")).alias("own")))
     spans = F.aggregate(
         "pieces", F.struct(F.lit(0).alias("at"),

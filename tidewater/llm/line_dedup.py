@@ -1,7 +1,7 @@
 """Removing lines that nearly repeat across documents.
 
-Lines are compared without case, digits and punctuation. Equal ones are grouped by
-hash. Others are alike if few enough edits turn one into the other; such lines have
+Lines are compared without case and punctuation, and only if they hold the same numbers:
+"Chapter 3" is no copy of "Chapter 4". Equal ones are grouped by hash. Others are alike if few enough edits turn one into the other; such lines have
 many pairs of neighbouring words in common. So each line keeps the ten pairs with the
 smallest hashes, and lines that share two of the ten are compared. Lines of up to
 three words are also compared if they share four of ten pairs of neighbouring letters.
@@ -34,6 +34,11 @@ def normalised(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{M}]+", " "))
 
 
+def numbers(line: Column) -> Column:
+    """The numbers of a line in order, joined by one space."""
+    return F.trim(F.regexp_replace(line, r"[^\p{N}]+", " "))
+
+
 def neighbours(parts: Column) -> Column:
     """Hashes of all pairs of neighbours in an array, whose ends count as neighbours too."""
     return let(F.transform(parts, lambda x: F.xxhash64(x)), lambda h: F.array_distinct(F.concat(
@@ -80,19 +85,22 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     row = F.xxhash64(F.col("doc_id"), F.col("text"))
     lines = (docs.select("doc_id", row.alias("row_key"), F.posexplode(F.split("text", "\n"))
                          .alias("line_no", "line"))
-             .withColumn("line", normalised(F.col("line")))
+             .withColumns({"numbers": numbers(F.col("line")), "line": normalised(F.col("line"))})
              .where(F.col("line") != "")
-             .withColumn("id", F.xxhash64("line")))
+             .withColumn("id", F.xxhash64("line", "numbers")))
     place = F.struct("doc_id", "row_key", "line_no")
     firsts = stage(lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                                           F.any_value("line").alias("line")), "distinct-lines")
+                                           F.any_value("line").alias("line"),
+                                           F.any_value("numbers").alias("numbers")),
+                   "distinct-lines")
     parts = F.split("line", " ")
     sketches = stage(firsts.select(
-        "id", F.length("line").alias("size"), sketch(parts).alias("words"),
+        "id", "numbers", F.length("line").alias("size"), sketch(parts).alias("words"),
         F.when(F.size(parts) <= FEW_WORDS, sketch(F.split("line", ""))).alias("letters")),
         "line-sketches")
     keys = F.concat(bucket_keys(F.col("words"), 2), F.when(
         F.col("letters").isNotNull(), bucket_keys(F.col("letters"), 4)).otherwise(F.array()))
+    keys = F.transform(keys, lambda key: F.xxhash64(key, "numbers"))
 
     def confirm(pairs: DataFrame) -> DataFrame:
         pairs = stage(pairs, "line-candidates")
@@ -110,7 +118,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         sketches.select(F.explode(keys).alias("key"), "id", F.col("size").alias("sketch")),
         confirm, lambda a, b: F.abs(a - b) <= most_edits(a, b, percent))
     # A few rows per repeated line: where its group occurs first.
-    named = firsts.drop("line").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    named = firsts.drop("line", "numbers").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     kept = (named.join(groups.select("group").distinct(), "group", "left_semi")
             .groupBy("group").agg(F.min("first").alias("group_first")))
     repeated = (named.join(kept, "group", "left")
@@ -120,10 +128,13 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
                .where(F.col("place") != F.col("keep"))
                .groupBy(F.col("place.row_key").alias("row_key"))
                .agg(F.collect_set("place.line_no").alias("removed")))
-    every = F.split("text", "\n")
+    # the documents' own columns stay apart from those that are joined to them
+    before = F.col("doc.text")
+    every = F.split(before, "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), F.col("removed"))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(
+    text = F.when(F.col("removed").isNull(), before).otherwise(
         let(every, lambda all_lines: F.array_join(
             F.transform(left, lambda n: F.get(all_lines, n)), "\n")))
-    marked = docs.withColumn("row_key", row).join(removed, "row_key", "left")
-    return marked.select(*[text.alias("text") if c == "text" else F.col(c) for c in docs.columns])
+    marked = docs.select(F.struct(*docs.columns).alias("doc"), row.alias("row_key")).join(
+        removed, "row_key", "left")
+    return marked.select(*[(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns])
