@@ -70,23 +70,31 @@ def convenient(reviews: DataFrame, listings: DataFrame, threshold: float = 4.5)
     The filter runs before the join; each passing review is repeated once per
     listing that holds its name.
     """
+    return convenient_pairs(reviews, listings, threshold).orderBy(F.col("convenience").desc())
+
+
+def convenient_pairs(reviews: DataFrame, listings: DataFrame, threshold: float = 4.5) -> DataFrame:
+    """The rows of ``convenient`` in no order, for documents that sort what they collect."""
     passing = reviews.where(F.col("convenience") > threshold) \
         .select("name", "convenience", "comment")
     paired = passing.join(listing_names(listings), "name")
     return (paired.select("name", "convenience", "comment",
                           F.explode(F.array_repeat(F.lit(1), F.col("listings").cast("int")))
                           .alias("_copy"))
-            .drop("_copy")
-            .orderBy(F.col("convenience").desc()))
+            .drop("_copy"))
 
 
 def per_city(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Pairs per listing city: the review count of each listing's name, summed."""
+    return city_counts(reviews, listings).orderBy(F.col("review_count").desc(), F.col("city").asc())
+
+
+def city_counts(reviews: DataFrame, listings: DataFrame) -> DataFrame:
+    """The rows of ``per_city`` in no order."""
     counts = (reviews.where(F.col("name").isNotNull()).groupBy("name")
               .agg(F.count(F.lit(1)).alias("reviews")))
     return (listings.select("name", "city").join(counts, "name")
-            .groupBy("city").agg(F.sum("reviews").cast("long").alias("review_count"))
-            .orderBy(F.col("review_count").desc(), F.col("city").asc()))
+            .groupBy("city").agg(F.sum("reviews").cast("long").alias("review_count")))
 
 
 def unmatched(reviews: DataFrame, listings: DataFrame) -> DataFrame:
@@ -118,8 +126,8 @@ def scores_per_name(reviews: DataFrame, listings: DataFrame) -> DataFrame:
 def bundle(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """One row holding the three review reports as arrays ``q1``, ``q2``, ``q3``."""
     q1 = top_rated(reviews, listings)
-    q2 = convenient(reviews, listings)
-    q3 = per_city(reviews, listings)
+    q2 = convenient_pairs(reviews, listings)
+    q3 = city_counts(reviews, listings)
     return sinks.json_bundle_parts({
         "q1": (q1, [sinks.desc_key("avg_rating"), sinks.asc_key("name")]),
         "q2": (q2, [sinks.desc_key("convenience")]),

@@ -28,6 +28,10 @@ from tidewater.sources.files import check_visible
 
 BLOCK_SEPARATOR = "====="
 
+# A piece has pairs exactly if it holds "::" anywhere. A filter on the parsed pairs instead
+# would be moved below the parse and so parse every piece twice.
+_has_pairs = "contains(piece, '::')"
+
 # The keys of a song block, in output order.
 TRACK_KEYS = ("artist", "song", "duration_ms", "year", "tempo", "genre",
               "instrumentalness", "explicit", "loudness")
@@ -75,8 +79,8 @@ def read_block_text(spark: SparkSession, path: str, lenient: bool = True) -> Dat
     numbered = (pieces.join(offsets, ["path", "split"])
                 .withColumn("block_no", (F.col("offset") + F.row_number().over(inside))
                             .cast("long")))
-    return (numbered.select("path", "block_no", key_value_pairs(F.col("piece")).alias("pairs"))
-            .where(F.size("pairs") > 0))
+    return (numbered.where(_has_pairs)
+            .select("path", "block_no", key_value_pairs(F.col("piece")).alias("pairs")))
 
 
 def explode_blocks(files: DataFrame, path_col: str = "path", body_col: str = "body",
@@ -92,10 +96,9 @@ def explode_blocks(files: DataFrame, path_col: str = "path", body_col: str = "bo
         F.split(decode(F.col(body_col)), BLOCK_SEPARATOR, -1).alias("pieces"),
     )
     blocks = pieces.select("path", F.posexplode("pieces").alias("pos", "piece"))
-    return (blocks
-            .select("path", (F.col("pos") + 1).cast("long").alias("block_no"),
-                    key_value_pairs(F.col("piece")).alias("pairs"))
-            .where(F.size("pairs") > 0))
+    return blocks.where(_has_pairs).select(
+        "path", (F.col("pos") + 1).cast("long").alias("block_no"),
+        key_value_pairs(F.col("piece")).alias("pairs"))
 
 
 def blocks_as_maps(blocks: DataFrame) -> DataFrame:

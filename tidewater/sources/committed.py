@@ -11,7 +11,6 @@ micro-batch gives exactly one copy of the rows.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _new_attempt() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def _new_attempt(spark: SparkSession, root: str) -> str:
+    """The number after the last committed one, whatever any machine's clock says."""
+    done = commits(spark, root)
+    last = None if done is None else done.agg(F.max("attempt")).first()[0]
+    number = int(last.split("-")[0]) + 1 if last else 1
+    return f"{number:020d}-{uuid.uuid4().hex[:8]}"
 
 
 def write_version(df: DataFrame, root: str, key: dict[str, int] | None = None) -> str:
     """Append ``df`` as a new attempt for ``key`` and commit it; return the attempt id."""
     key = key or {}
-    attempt = _new_attempt()
+    attempt = _new_attempt(df.sparkSession, root)
     tagged = df.withColumns({k: F.lit(v).cast("long") for k, v in key.items()}) \
         .withColumn("attempt", F.lit(attempt))
     tagged.write.mode("append").partitionBy(*key, "attempt").parquet(f"{root}/data")
@@ -61,6 +64,8 @@ def read_committed(spark: SparkSession, root: str, schema: T.StructType | str,
     done = commits(spark, root)
     if done is None:
         return spark.createDataFrame([], T.StructType(fields)).drop("attempt")
+    if not key_cols:  # a plain filter on the partition column leaves old versions unread
+        return read_attempt(spark, root, schema, done.agg(F.max("attempt")).first()[0])
     latest = done.groupBy(*key_cols).agg(F.max("attempt").alias("attempt"))
     data = spark.read.schema(T.StructType(fields)).parquet(f"{root}/data")
     return data.join(latest, [*key_cols, "attempt"], "left_semi").drop("attempt")
