@@ -197,6 +197,19 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("word", "lang").agg(F.sum("n").alias("n")))
 
 
+def first_of_language(rows: DataFrame, count: int, key: str, *order) -> DataFrame:
+    """The first ``count`` rows of each language, whose ``key`` and ``order`` are unique.
+
+    They are among the first of 64 shares of the language. Choosing those first keeps the
+    last choice small, however many rows a language has.
+    """
+    share = F.pmod(F.hash(key), F.lit(64))
+    for within in (("lang", share), ("lang",)):
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        rows = rows.withColumn("n_before", place).where(F.col("n_before") <= count).drop("n_before")
+    return rows
+
+
 def passages(docs: DataFrame, max_documents: int, passage_words: int) -> pd.DataFrame:
     """``lang, words`` of the sampled texts, in an order that mixes the languages."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,10 +221,9 @@ def passages(docs: DataFrame, max_documents: int, passage_words: int) -> pd.Data
                 "words": [s[i:i + passage_words] for i, s in zip(first, spoken)]})
 
     place = F.xxhash64("doc_id")
-    order = Window.partitionBy("lang").orderBy("place", "doc_id")
-    chosen = (docs.select("doc_id", "lang", place.alias("place"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_documents)
-              .select(F.col("doc_id").alias("chosen"), "place").distinct())
+    chosen = first_of_language(docs.select("doc_id", "lang", place.alias("place")), max_documents,
+                               "doc_id", "place", "doc_id").select(
+        F.col("doc_id").alias("chosen"), "place").distinct()
     found = (docs.join(chosen, F.col("doc_id") == F.col("chosen")).select("place", "lang", "text")
              .mapInPandas(cut, "place long, lang string, words array<string>").toPandas())
     return found[found["words"].map(len) > 0].sort_values(["place", "lang"])
@@ -225,9 +237,8 @@ def fit(docs: DataFrame, max_documents: int = 600, passage_words: int = 60,
     most frequent words of each language.
     """
     taught = docs.where("lang is not null and text is not null").select("doc_id", "lang", "text")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    frequent = (word_counts(taught).withColumn("rank", rank)
-                .where(F.col("rank") <= lexicon_words).toPandas())
+    frequent = first_of_language(word_counts(taught), lexicon_words, "word", F.desc("n"),
+                                 "word").toPandas()
     sample = passages(taught, max_documents, passage_words)
     languages = sorted(frequent["lang"].unique())
     if not languages:
