@@ -19,17 +19,19 @@ from tidewater.session import stage
 
 
 def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
-                  likely: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                  sketches: DataFrame, likely: Callable[[Column, Column], Column]) -> DataFrame:
     """``(id, group)`` for every id linked with another; ``group`` is the smallest id.
 
-    ``members`` holds ``(key, id)`` rows, one for each bucket of an id. ``confirm``
-    takes distinct pairs ``(a, b)`` and returns those that are links. With ``likely``,
-    members also carry a ``sketch``, and only pairs whose sketches pass it are confirmed.
+    ``members`` holds ``(key, id)`` rows, one for each bucket of an id, and ``sketches``
+    one ``(id, sketch)`` row for each id. Pairs whose sketches are ``likely`` links go to
+    ``confirm``, which takes distinct pairs ``(a, b)`` and returns those that are links.
     """
-    columns = ["key", "id"] + ["sketch"] * (likely is not None)
-    shared = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    members = stage(members.join(shared.where("low < high").select("key"), "key")
-                    .select(*columns).distinct(), "bucket-members")
+    # Most keys belong to one id only. They go before anything is joined to them.
+    bucket = Window.partitionBy("key")
+    shared = (members.select("key", "id", F.min("id").over(bucket).alias("low"),
+                             F.max("id").over(bucket).alias("high"))
+              .where("low < high").select("key", "id").distinct())
+    members = stage(shared.join(sketches, "id"), "bucket-members")
     groups = members.select("id", F.col("id").alias("group")).where(F.lit(False))
     links: DataFrame | None = None
     done, centres = 0, 1
@@ -47,10 +49,9 @@ def linked_groups(members: DataFrame, confirm: Callable[[DataFrame], DataFrame],
         heads = (live.withColumn("place", place).where(F.col("place") <= done + centres)
                  .where(F.col("place") > done)
                  .select("key", F.col("id").alias("a"), F.col("group").alias("a_group"),
-                         *[F.col(c).alias(f"a_{c}") for c in columns[2:]]))
-        wanted = (F.col("a") < F.col("id")) & (F.col("a_group") != F.col("group"))
-        if likely is not None:
-            wanted &= likely(F.col("a_sketch"), F.col("sketch"))
+                         F.col("sketch").alias("a_sketch")))
+        wanted = ((F.col("a") < F.col("id")) & (F.col("a_group") != F.col("group"))
+                  & likely(F.col("a_sketch"), F.col("sketch")))
         pairs = (live.join(heads, "key").where(wanted)
                  .select("a", F.col("id").alias("b")).distinct())
         found = stage(confirm(pairs).select("a", "b"), "links")

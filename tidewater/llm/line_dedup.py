@@ -1,9 +1,9 @@
 """Removing lines that nearly repeat across documents.
 
 Lines are compared without case and punctuation, and only if they hold the same numbers:
-"Chapter 3" is no copy of "Chapter 4". Equal ones are grouped by hash. Others are alike if few enough edits turn one into the other; such lines have
-many pairs of neighbouring words in common. So each line keeps the ten pairs with the
-smallest hashes, and lines that share two of the ten are compared. Lines of up to
+"Chapter 3" is no copy of "Chapter 4". Equal ones are grouped by hash. Others are alike
+if few enough edits turn one into the other; such lines have many pairs of neighbouring
+words in common. So each line keeps the ten pairs with the smallest hashes, and lines that share two of the ten are compared. Lines of up to
 three words are also compared if they share four of ten pairs of neighbouring letters.
 Lines with a small change in most of their words can be missed.
 
@@ -115,8 +115,9 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
             near(F.col("line_a"), F.col("line_b"), percent))
 
     groups = linked_groups(
-        sketches.select(F.explode(keys).alias("key"), "id", F.col("size").alias("sketch")),
-        confirm, lambda a, b: F.abs(a - b) <= most_edits(a, b, percent))
+        sketches.select(F.explode(keys).alias("key"), "id"), confirm,
+        sketches.select("id", F.col("size").alias("sketch")),
+        lambda a, b: F.abs(a - b) <= most_edits(a, b, percent))
     # A few rows per repeated line: where its group occurs first.
     named = firsts.drop("line", "numbers").join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     kept = (named.join(groups.select("group").distinct(), "group", "left_semi")

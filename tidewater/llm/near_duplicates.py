@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.groups import linked_groups
@@ -116,9 +116,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = stage(signatures(docs, width), "signatures")
     firsts = stage(signed.where("n_shingles > 0 and doc_id is not null").groupBy("same")
                    .agg(F.min("doc_id").alias("first"),
-                        F.min_by(F.struct("bands", "sketch"), "doc_id").alias("s"))
+                        F.min_by(F.struct("bands", "sketch", "n_shingles"), "doc_id").alias("s"))
                    .select("same", "first", "s.*"), "distinct-sets")
-    sketches = firsts.select(F.col("first").alias("id"), "sketch")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
 
     @F.pandas_udf("boolean")
@@ -129,24 +128,26 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             return 100 * both >= percent * (len(x) + len(y) - both)
         return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    def sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(table.select(F.col("id").alias(side),
-                                            F.col(column).alias(f"{column}_{side}")), side)
-        return pairs
-
     def confirm(pairs: DataFrame) -> DataFrame:
-        apart = F.aggregate(F.zip_with("sketch_a", "sketch_b",
-                                       lambda x, y: F.bit_count(x.bitwiseXOR(y))),
-                            F.lit(0), lambda s, x: s + x)
-        likely = stage(sides(pairs, sketches, "sketch")
-                       .where(apart <= sketch_limit(percent / 100)).select("a", "b"), "candidates")
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        return sides(likely, texts.join(wanted, "id", "left_semi"), "text").where(
-            similar("text_a", "text_b"))
-
-    groups = linked_groups(firsts.select(F.explode("bands").alias("key"),
-                                         F.col("first").alias("id")), confirm)
+        pairs = stage(pairs, "candidates")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        found = texts.join(wanted, "id", "left_semi")
+        for side in ("a", "b"):
+            pairs = pairs.join(found.select(F.col("id").alias(side),
+                                            F.col("text").alias(f"text_{side}")), side)
+        return pairs.where(similar("text_a", "text_b"))
+
+    def likely(a: Column, b: Column) -> Column:
+        apart = sum((F.bit_count(F.get(a["bits"], F.lit(n)).bitwiseXOR(F.get(b["bits"], F.lit(n))))
+                     for n in range(SKETCH_BITS // 64)), F.lit(0))
+        sizes = (a["size"], b["size"])
+        return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
+            apart <= sketch_limit(percent / 100))
+
+    groups = linked_groups(
+        firsts.select(F.explode("bands").alias("key"), F.col("first").alias("id")), confirm,
+        firsts.select(F.col("first").alias("id"), F.struct(
+            F.col("n_shingles").alias("size"), F.col("sketch").alias("bits")).alias("sketch")), likely)
     named = firsts.join(groups, F.col("first") == F.col("id"), "left").select(
         "same", F.coalesce("group", "first").alias("group"))
     component = F.coalesce("group", "doc_id")
