@@ -102,6 +102,11 @@ def test_frequent_items_error_bound_with_few_counters(spark):
     assert {i for i, c in exact.items() if c >= 0.1 * len(values)} <= hh
 
 
+def test_tasks_without_values_add_nothing(spark):
+    df = spark.range(12).selectExpr("if(id < 3, 'pop', null) AS g").repartition(20)
+    assert [tuple(r) for r in heavy_hitters(df, "g").collect()] == [("pop", 3)]
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_price_quantiles_within_one_percent_of_rank(spark, folder):
     base = _base(folder)

@@ -38,8 +38,8 @@ def _summaries(column: str, k: int):
             for item, c in batch[column].dropna().value_counts().items():
                 counts[item] = counts.get(item, 0) + int(c)
             counts = _reduce(counts, k)
-        yield pd.DataFrame({"item": list(counts), "count": list(counts.values())},
-                           columns=["item", "count"])
+        if counts:  # an empty frame has no type that Arrow could take for text
+            yield pd.DataFrame({"item": list(counts), "count": list(counts.values())})
     return summarise
 
 
