@@ -90,6 +90,18 @@ def test_bundle_parts_equal_reports(spark, sf001):
     assert {tuple(r) for r in doc.q3} == q3
 
 
+def test_bundle_repeats_reviews_only_where_it_gathers_them(spark):
+    # made-up reviews
+    rows = spark.createDataFrame([("a", 5.0, 4.6, "x"), ("a", 3.0, 4.9, None), ("b", 1.0, 5.0, "y"),
+                                  ("a", 1.0, 1.0, "z")],
+                                 "name string, rating double, convenience double, comment string"
+                                 ).selectExpr("*", "rating AS security", "rating AS functionality")
+    held = spark.createDataFrame([("a", "r"), ("a", "s"), ("a", "s")], "name string, city string")
+    doc = reviews.bundle(rows, held)
+    assert [tuple(r) for r in doc.first().q2] == [("a", 4.9, None)] * 3 + [("a", 4.6, "x")] * 3
+    assert "Generate" not in doc._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_all_sources_adds_decoded_uploads(spark, sf001):
     ranked = reviews.reviews_all_sources(spark, sf001).collect()
     assert len(ranked) == 10

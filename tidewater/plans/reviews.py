@@ -23,7 +23,7 @@ from tidewater.plans.listings import (
     clean_listings,
     load_raw_listings,
 )
-from tidewater.session import run_folder
+from tidewater.session import run_folder, stage
 from tidewater.sources import sinks
 from tidewater.sources.pickles import decode_review_dumps
 from tidewater.sources.tables import read_table, replace_table
@@ -74,16 +74,21 @@ def convenient(reviews: DataFrame, listings: DataFrame, threshold: float = 4.5)
 
 
 def convenient_pairs(reviews: DataFrame, listings: DataFrame, threshold: float = 4.5) -> DataFrame:
-    """The rows of ``convenient`` in no order, for documents that sort what they collect."""
-    passing = reviews.where(F.col("convenience") > threshold) \
-        .select("name", "convenience", "comment")
-    paired = passing.join(listing_names(listings), "name")
-    return (paired.select("name", "convenience", "comment",
+    """The rows of ``convenient`` in no order."""
+    return (convenient_reviews(reviews, listings, threshold).select("name", "convenience", "comment",
                           F.explode(F.array_repeat(F.lit(1), F.col("listings").cast("int")))
                           .alias("_copy"))
             .drop("_copy"))
 
 
+def convenient_reviews(reviews: DataFrame, listings: DataFrame,
+                       threshold: float = 4.5) -> DataFrame:
+    """Each passing review once, with the number of ``listings`` that hold its name."""
+    passing = reviews.where(F.col("convenience") > threshold) \
+        .select("name", "convenience", "comment")
+    return passing.join(listing_names(listings), "name")
+
+
 def per_city(reviews: DataFrame, listings: DataFrame) -> DataFrame:
     """Pairs per listing city: the review count of each listing's name, summed."""
     return city_counts(reviews, listings).orderBy(F.col("review_count").desc(), F.col("city").asc())
@@ -124,15 +129,23 @@ def scores_per_name(reviews: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def bundle(reviews: DataFrame, listings: DataFrame) -> DataFrame:
-    """One row holding the three review reports as arrays ``q1``, ``q2``, ``q3``."""
+    """One row holding the three review reports as arrays ``q1``, ``q2``, ``q3``.
+
+    One task has to gather ``q2``. It reads every review once and repeats it for each
+    listing of its name only there.
+    """
     q1 = top_rated(reviews, listings)
-    q2 = convenient_pairs(reviews, listings)
     q3 = city_counts(reviews, listings)
-    return sinks.json_bundle_parts({
+    small = sinks.json_bundle_parts({
         "q1": (q1, [sinks.desc_key("avg_rating"), sinks.asc_key("name")]),
-        "q2": (q2, [sinks.desc_key("convenience")]),
         "q3": (q3, [sinks.desc_key("review_count"), sinks.asc_key("city")]),
     })
+    gathered = convenient_reviews(reviews, listings).agg(F.sort_array(F.collect_list(
+        F.struct("convenience", "name", "comment", "listings")), asc=False).alias("found"))
+    q2 = F.flatten(F.transform("found", lambda r: F.array_repeat(
+        F.struct(r["name"].alias("name"), r["convenience"].alias("convenience"),
+                 r["comment"].alias("comment")), r["listings"].cast("int"))))
+    return gathered.crossJoin(F.broadcast(small)).select("q1", q2.alias("q2"), "q3")
 
 
 # Entry points over the stored tables ---------------------------------------
@@ -173,15 +186,15 @@ def review_bundle_job(reviews: DataFrame, raw_listings: DataFrame, table_path: s
                       report_path: str) -> DataFrame:
     """Store the cleaned listings, then write the three reports as one document.
 
-    The written document is read back as the result, so the reports are
-    computed once.
+    The reports are computed once and kept as a table row, which is far smaller to read
+    than the document.
     """
     listings = replace_table(clean_listings(raw_listings), table_path)
-    doc = bundle(reviews, listings)
+    doc = stage(bundle(reviews, listings), "review-bundle")
     sinks.write_document(doc.select(F.to_json(F.struct("q1", "q2", "q3"),
                                               {"ignoreNullFields": "false"}).alias("json")),
                          report_path)
-    return reviews.sparkSession.read.schema(doc.schema).json(report_path)
+    return doc
 
 
 def listing_reviews_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
