@@ -3,7 +3,7 @@
 import re
 
 from tidewater.llm.chat import perspectives
-from tidewater.llm.line_dedup import remove_repeated_lines
+from tidewater.llm.line_dedup import remove_repeated_lines, shared_keys
 
 
 def test_lines_with_other_numbers_are_no_copies(spark):
@@ -27,3 +27,14 @@ def test_a_text_cannot_forge_a_turn(spark):
     assert re.findall(r"<\|(\w+)", text) == ["user", "end", "assistant", "end"]
     assert re.sub(r"<\\(\\*)\|", r"<\1|", text).count(forged) == 1
     assert text.splitlines()[0].startswith("<|user name=ann|\\>")
+
+
+def test_keys_are_made_only_of_what_other_lines_keep(spark):
+    sketches = spark.createDataFrame(
+        [(1, "", [1, 2, 3, 4, 5], None), (2, "", [2, 4, 6, 7, 8], None), (3, "7", [2, 4, 5], None),
+         (4, "", [5, 9], [1, 2, 3, 4, 5]), (5, "", [9], [2, 3, 4, 5, 6])],
+        "id long, numbers string, words array<long>, letters array<long>")
+    keys = shared_keys(sketches).collect()
+    held = [sorted(r.id for r in keys if r.key == key) for key in {r.key for r in keys}]
+    assert sorted(ids for ids in held if len(ids) > 1) == [[1, 2], [4, 5]]
+    assert len(keys) == 3 + 1 + 1 + 1 + 1
