@@ -140,10 +140,10 @@ def bundle(reviews: DataFrame, listings: DataFrame) -> DataFrame:
         "q1": (q1, [sinks.desc_key("avg_rating"), sinks.asc_key("name")]),
         "q3": (q3, [sinks.desc_key("review_count"), sinks.asc_key("city")]),
     })
-    gathered = convenient_reviews(reviews, listings).agg(F.sort_array(F.collect_list(
-        F.struct("convenience", "name", "comment", "listings")), asc=False).alias("found"))
+    gathered = convenient_reviews(reviews, listings).agg(F.array_sort(F.collect_list(F.struct(
+        (-F.col("convenience")).alias("below"), "name", "comment", "listings"))).alias("found"))
     q2 = F.flatten(F.transform("found", lambda r: F.array_repeat(
-        F.struct(r["name"].alias("name"), r["convenience"].alias("convenience"),
+        F.struct(r["name"].alias("name"), (-r["below"]).alias("convenience"),
                  r["comment"].alias("comment")), r["listings"].cast("int"))))
     return gathered.crossJoin(F.broadcast(small)).select("q1", q2.alias("q2"), "q3")
 
