@@ -1,9 +1,19 @@
 """Rules of line removal and chat rendering on rows made up here."""
 
+import random
 import re
 
+from pyspark.sql import functions as F
+
 from tidewater.llm.chat import perspectives
-from tidewater.llm.line_dedup import remove_repeated_lines, shared_keys
+from tidewater.llm.line_dedup import (
+    edits,
+    long_pairs_first,
+    remove_repeated_lines,
+    shared_keys,
+    sketch,
+    within,
+)
 
 
 def test_lines_with_other_numbers_are_no_copies(spark):
@@ -38,3 +48,27 @@ def test_keys_are_made_only_of_what_other_lines_keep(spark):
     held = [sorted(r.id for r in keys if r.key == key) for key in {r.key for r in keys}]
     assert sorted(ids for ids in held if len(ids) > 1) == [[1, 2], [4, 5]]
     assert len(keys) == 3 + 1 + 1 + 1 + 1
+
+
+def test_lines_do_not_meet_by_short_words(spark):
+    common = ["of the", "in a", "to be", "as if", "it is", "on my", "at an", "by us", "or no", "we do"]
+    lines = [(n, " ".join(f"{pair} {''.join(random.Random(f'{n} {pair}').choices('abcdefgh', k=12))}"
+                          for pair in common)) for n in range(40)]
+    kept = spark.createDataFrame(lines, "id long, line string").select(
+        "id", F.explode(sketch(long_pairs_first(F.split("line", " ")))).alias("hash"))
+    assert kept.count() == 400 and kept.select("hash").distinct().count() == 400
+
+
+def test_edits_match_the_whole_table():
+    rng = random.Random(3)
+    for _ in range(400):
+        a = "".join(rng.choices("ab\u00e9\U0001f600", k=rng.randint(0, 80)))
+        b = "".join(rng.choice("abc") if rng.random() < 0.2 else c for c in a[rng.randint(0, 9):])
+        row = list(range(len(b) + 1))
+        for n, x in enumerate(a, 1):
+            above, row[0] = row[0], n
+            for m, y in enumerate(b, 1):
+                above, row[m] = row[m], min(row[m] + 1, row[m - 1] + 1, above + (x != y))
+        assert edits(a, b) == row[-1]
+        assert [within(a, b, row[-1] + n) for n in (0, 1)] == [True, True]
+        assert not within(a, b, row[-1] - 1)
