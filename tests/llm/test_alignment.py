@@ -4,9 +4,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from tidewater.llm import alignment
 from tidewater.llm.alignment import TokenizerPair, align
 from tidewater.llm.tokens import tokenizer_path
+from tidewater.session import stage
 
 A, B = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
 
@@ -74,3 +77,14 @@ def test_alignment_of_no_rows_and_of_repeated_rows(spark):
     found = align(docs, A, B).collect()
     assert sorted(map(str, (r.doc_id for r in found))) == ["1", "1", "None"]
     assert {r.count_sum for r in found if r.doc_id == 1} == {4}
+
+
+def test_few_blocks_share_a_file(spark, monkeypatch):
+    staged = []
+    monkeypatch.setattr(alignment, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(alignment, "stage", lambda *a: staged.append(stage(*a)) or staged[-1])
+    docs = spark.range(40).coalesce(1).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("words "), F.lit(10)).alias("text"))
+    assert align(docs, A, B).count() == 40
+    files = staged[0].groupBy(F.input_file_name()).count().collect()
+    assert sum(f["count"] for f in files) == 40 and max(f["count"] for f in files) <= 8
