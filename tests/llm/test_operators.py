@@ -18,6 +18,7 @@ from tidewater.llm import (
     packing,
     quality_rules,
     token_files,
+    tokens,
     toxicity,
 )
 from tidewater.llm.tokens import encode, tokenizer_path
@@ -69,6 +70,18 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_stay_remembered(name, monkeypatch):
+    path = tokenizer_path(name)
+    texts = [prose(n, 50) + ",\n" + prose(n + 1, 9) for n in range(20)]
+    before = [ids.tolist() for ids in encode(texts, path)]
+    with monkeypatch.context() as patched:
+        patched.setattr(tokens.encoder(path), "tokenizer", None)  # no text is encoded again
+        assert [ids.tolist() for ids in encode(texts, path)] == before
+    monkeypatch.setattr(tokens, "MOST_HELD", 500)  # most words are forgotten
+    assert [ids.tolist() for ids in encode(texts, path)] == before
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_pieces_give_the_ids_of_whole_texts(name):
     from tokenizers import Tokenizer
