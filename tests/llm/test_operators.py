@@ -22,7 +22,7 @@ from tidewater.llm import (
     toxicity,
 )
 from tidewater.llm.tokens import encode, tokenizer_path
-from tidewater.session import run_folder
+from tidewater.session import run_folder, stage
 
 SCHEMA = "doc_id long, text string, source string, n long, id long, key long"
 
@@ -70,6 +70,26 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_near_copies_below_the_limit_are_not_compared_in_full(spark, monkeypatch):
+    # 40 copies of one text, each without another seventh of its sentences
+    sentences = [prose(500 + n, 10) for n in range(42)]
+    left_out = [random.Random(n).sample(range(42), 6) for n in range(40)]
+    rows = [(n, " ".join(s for m, s in enumerate(sentences) if m not in left_out[n]))
+            for n in range(40)]
+    compared = []
+
+    def counted(df, label):
+        staged = stage(df, label)
+        compared.extend([staged.count()] if label == "candidates" else [])
+        return staged
+
+    monkeypatch.setattr(near_duplicates, "stage", counted)
+    found = near_duplicates.near_duplicates(
+        spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == components([t for _, t in rows], 3, 85)
+    assert sum(compared) < 100  # of 780 pairs
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_stay_remembered(name, monkeypatch):
     path = tokenizer_path(name)
