@@ -164,6 +164,12 @@ def test_next_document_wraps_round_over_gaps(spark):
     assert sorted(map(tuple, found)) == [(i, str(j)) for i, j in zip(ids, ids[1:] + ids[:1])]
 
 
+def test_texts_move_once_to_meet_the_next(spark):
+    rows = spark.createDataFrame([(n, str(n)) for n in range(9)], "doc_id long, text string")
+    plan = fingerprints.with_next(rows, ["text"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 def test_repeated_lines_stay_once(spark):
     line = prose(7, 30)
     rows = spark.createDataFrame([(1, f"a b\n{line}"), (2, f"{line}!\nown"), (3, f"{line}\na b"),
