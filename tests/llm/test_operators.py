@@ -294,6 +294,11 @@ def test_language_scores_follow_the_counts(docs, texts):
         assert found[n].n_tokens == len(tokens[n]) and found[n].score < 0
 
 
+def test_packed_pieces_are_not_moved_again(docs):
+    packed = packing.pack(docs, tokenizer_path("byte_bpe_50k.json"))
+    assert "SortMergeJoin" not in packed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ablation_counts_documents_failing_alone(spark, docs):
     ledgers = docs.select(quality_rules.ledger(F.col("text")).alias("l")).select("l.*")
     found = {r.rule: r for r in quality_rules.ablation(ledgers, [quality_rules.BASE_POLICY]).collect()}
