@@ -294,6 +294,26 @@ def test_language_scores_follow_the_counts(docs, texts):
         assert found[n].n_tokens == len(tokens[n]) and found[n].score < 0
 
 
+def test_words_are_hashed_alike_in_and_outside_of_tasks(spark):
+    texts = ["", " \t", "One two\x0bTWO", "\u00c9t\u00e9 \U0001f600\x00 a\u00a0b", "x" * 70]
+    data = spark.createDataFrame([(t,) for t in texts], "text string")
+    hashed = [r.h for r in data.select(context_mixing.hashed_words(F.col("text")).alias("h")).collect()]
+    assert hashed == [context_mixing.token_hashes(t) for t in texts]
+
+
+def test_language_scores_ask_once_for_shared_words(spark, monkeypatch):
+    staged = {}
+
+    def keep(data, label):
+        staged[label] = stage(data, label)
+        return staged[label]
+    monkeypatch.setattr(context_mixing, "stage", keep)
+    text = " ".join(f"word{n}" for n in range(40))
+    docs = spark.range(300).coalesce(1).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    assert context_mixing.score_texts(docs, F.lit(True)).where("n_known = 41").count() == 300
+    assert staged["block-words"].count() == 41
+
+
 def test_packed_pieces_are_not_moved_again(docs):
     packed = packing.pack(docs, tokenizer_path("byte_bpe_50k.json"))
     assert "SortMergeJoin" not in packed._jdf.queryExecution().executedPlan().toString()
